@@ -21,7 +21,6 @@ from rarescore.functions.sampling import (
 )
 from rarescore.functions.geometry import (
     euclidean_distances,
-    row_mean,
     triangle_activations,
 )
 
@@ -41,6 +40,5 @@ __all__ = [
     "keyed_uniform",
     "poisson_count",
     "euclidean_distances",
-    "row_mean",
     "triangle_activations",
 ]

@@ -13,6 +13,7 @@ from rarescore.sources.sinks import (
     write_round_csvs,
     read_round_csvs,
     finished_rounds,
+    write_single_csv,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "write_round_csvs",
     "read_round_csvs",
     "finished_rounds",
+    "write_single_csv",
 ]

@@ -124,3 +124,12 @@ def read_round_csvs(spark: SparkSession, out: str, with_line: bool = False) -> D
         .withColumn("line", (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("bigint"))
         .select("round", "id", "probability", "line")
     )
+
+
+def write_single_csv(df: DataFrame, path: str, sort_col: str = "id") -> None:
+    """Write ``df`` as one headerless CSV file sorted by ``sort_col``; fail if ``path`` exists.
+
+    The sort runs after the shuffle to one partition, so the file order is
+    guaranteed (sorting first and then repartitioning would not keep it).
+    """
+    df.repartition(1).sortWithinPartitions(sort_col).write.mode("errorifexists").csv(path, header=False)
