@@ -76,9 +76,9 @@ def clean_value(col: str | Column) -> Column:
 
 
 def is_negative_zero(col: str | Column) -> Column:
-    """True for a value stored as -0.0 (atan2 keeps the sign of a zero)."""
+    """True for a value stored as -0.0: it equals 0 and its reciprocal is -infinity."""
     c = as_double(col)
-    return (c == 0) & (F.atan2(c, F.lit(-1.0)) < 0)
+    return (c == 0) & (F.pow(c, F.lit(-1.0)) < 0)
 
 
 def numeric_equal(a: str | Column, b: str | Column) -> Column:
