@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,7 @@ def feature_stats(
     features: list[str],
     exprs: dict[str, Column] | None = None,
     extra: dict[str, Column] | None = None,
+    clean: bool = False,
 ):
     """Count, mean and sample variance of each feature over its non-null, non-NaN values.
 
@@ -59,16 +62,40 @@ def feature_stats(
     derived features not yet materialised.  ``extra`` adds other aggregates
     to the same pass; when given, their values are returned as a second
     result.  One job, one row back.
+
+    ``clean=True`` promises that no value is null or NaN (rows that passed
+    quarantine).  The statistics then come from a single vector
+    ``Summarizer`` aggregate -- one compact buffer per task however wide the
+    layout -- instead of three aggregate functions per feature, which stop
+    being code-generated beyond a hundred or so buffers.
     """
     exprs = exprs or {}
     cols = [exprs.get(f, F.col(f)) for f in features]
     more = [c.alias(name) for name, c in (extra or {}).items()]
-    row = df.agg(*_stat_aggs(cols), *more).first()
-    out = []
-    for i, f in enumerate(features):
-        n = int(row[f"n{i}"])
-        var = row[f"v{i}"] if n >= 2 else None
-        out.append(FeatureStat(i + 1, f, n, row[f"m{i}"], var))
+    if clean and features and df.isEmpty():
+        empty = [FeatureStat(i + 1, f, 0, None, None) for i, f in enumerate(features)]
+        if extra is None:
+            return empty
+        return empty, {name: value for name, value in df.agg(*more).first().asDict().items()}
+    if clean and features:
+        vec = array_to_vector(F.array(*[c.cast("double") for c in cols]))
+        summary = Summarizer.metrics("count", "mean", "variance").summary(vec).alias("__s")
+        row = df.agg(summary, *more).first()
+        s = row["__s"]
+        n = int(s["count"]) if s is not None else 0
+        means = s["mean"].toArray() if n else [None] * len(features)
+        vars_ = s["variance"].toArray() if n else [None] * len(features)
+        out = [
+            FeatureStat(i + 1, f, n, float(means[i]) if n else None, float(vars_[i]) if n >= 2 else None)
+            for i, f in enumerate(features)
+        ]
+    else:
+        row = df.agg(*_stat_aggs(cols), *more).first()
+        out = []
+        for i, f in enumerate(features):
+            n = int(row[f"n{i}"])
+            var = row[f"v{i}"] if n >= 2 else None
+            out.append(FeatureStat(i + 1, f, n, row[f"m{i}"], var))
     if extra is None:
         return out
     return out, {name: row[name] for name in extra}

@@ -99,7 +99,9 @@ def prepare_features(
 ) -> Prepared:
     """Select and scale the derived features of an accepted, stacked table.
 
-    Statistics (for selection and scaling alike) come from the rows of
+    ``stacked`` must hold accepted rows only (see :func:`accepted_stack`),
+    so no derived value is null or NaN.  Statistics (for selection and
+    scaling alike) come from the rows of
     ``fit_on``: ``"all"`` uses both splits, ``"train"`` only training rows,
     so that scoring rows enter no fit.  The class counts of the training rows
     come from the same aggregate.  The output has ``split``, the id, the
@@ -113,7 +115,7 @@ def prepare_features(
         "__n_pos": F.count_if(is_train & is_pos),
         "__n_train": F.count_if(is_train),
     }
-    stats, counts = feature_stats(fit_rows, layout.names, layout.exprs, extra=extra)
+    stats, counts = feature_stats(fit_rows, layout.names, layout.exprs, extra=extra, clean=True)
     n_pos = int(counts["__n_pos"])
     n_neg = int(counts["__n_train"]) - n_pos
     choices = select_by_variance(stats, always_keep=layout.always_keep)
