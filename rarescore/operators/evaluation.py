@@ -4,9 +4,10 @@ AUC is the chance that a random positive outranks a random negative, ties
 counting one half (the Mann-Whitney statistic).  It is computed exactly from
 counts per distinct score: for each score, the negatives strictly below it.
 That running total is a distributed prefix sum -- rows are range-partitioned
-by (group, score), each partition sums its own rows, and a table with one row
-per partition supplies the offsets -- so no group is ever gathered into a
-single task, however many distinct scores it has.
+by (group, score) and checkpointed to the shared checkpoint folder, each
+partition sums its own rows, and a table with one row per (partition, group)
+supplies the offsets -- so no group is ever gathered into a single task,
+however many distinct scores it has.
 """
 
 from __future__ import annotations
@@ -33,7 +34,14 @@ def running_total_below(
     """Add ``out_col``: the sum of ``value_col`` over rows of the same group with a
     strictly smaller ``order_col``.  ``df`` holds one row per (group, order value)."""
     n = _partitions(df)
-    ranged = df.repartitionByRange(n, *group_cols, order_col).withColumn("__pid", F.spark_partition_id())
+    # Both uses below must see the same partition of every row, so the
+    # range-partitioned rows are checkpointed once: two separate range
+    # exchanges could sample different bounds.
+    ranged = (
+        df.repartitionByRange(n, *group_cols, order_col)
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local_w = (
         Window.partitionBy("__pid", *group_cols)
         .orderBy(order_col)

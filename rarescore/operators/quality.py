@@ -125,7 +125,7 @@ def _rule_counts(df: DataFrame, other: DataFrame, spec: ExportSpec, labelled: bo
         ]
     counts = df.agg(*aggs).first().asDict()
     counts["repeated_row"] = repeated_row_count(df, spec.id_col).first()["n"]
-    counts["id_clash"] = df.join(other.select(spec.id_col), spec.id_col, "left_semi").count()
+    counts["id_clash"] = df.join(other.select(spec.id_col).distinct(), spec.id_col, "left_semi").count()
     return counts
 
 

@@ -49,6 +49,11 @@ def require_both_classes(n_positive: int, n_negative: int) -> None:
         )
 
 
+# Copies of one row expanded by a single task; larger groups are split into
+# chunks of this size, spread over tasks.
+COPY_CHUNK = 100_000
+
+
 def collapse_copies(df: DataFrame) -> DataFrame:
     """Identical rows merged into one row with a ``__copies`` count; values kept exactly."""
     cols = df.columns
@@ -58,6 +63,29 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     ).select(*[F.col(f"__row.{c}").alias(c) for c in cols], _COPIES)
 
 
+def expand_copies(collapsed: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row per copy again, numbered 1..copies in ``__copy``.
+
+    Rows with at most ``chunk`` copies expand where they are.  A row repeated
+    more often is first split into chunks, and only those few chunk rows are
+    repartitioned, so a huge group of copies is expanded by many tasks rather
+    than one.
+    """
+    c = F.col(_COPIES)
+    small = collapsed.where(c <= chunk).withColumn(_COPY, F.explode(F.sequence(F.lit(1), c)))
+    big = (
+        collapsed.where(c > chunk)
+        .withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.floor((c - 1) / chunk).cast("long"))))
+        .repartition("__chunk", *collapsed.columns)
+        .withColumn(
+            _COPY,
+            F.explode(F.sequence(F.col("__chunk") * chunk + 1, F.least((F.col("__chunk") + 1) * chunk, c))),
+        )
+        .drop("__chunk")
+    )
+    return small.unionByName(big).drop(_COPIES)
+
+
 def poisson_sample(
     df: DataFrame,
     mean: float,
@@ -75,7 +103,7 @@ def poisson_sample(
     """
     keys: list = ([round_col] if round_col else []) + list(key_cols)
     if not unique_key:
-        df = collapse_copies(df).withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.col(_COPIES)))).drop(_COPIES)
+        df = expand_copies(collapse_copies(df))
         keys.append(_COPY)
     k = poisson_count(keyed_uniform(seed, *keys), mean)
     out = df.withColumn("__k", k).where(F.col("__k") > 0)
@@ -110,9 +138,8 @@ def undersample(
         ids = F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias(ROUND)
         pos = pos.select(ids, *pos.columns)
         if not unique_key:
-            neg = collapse_copies(neg)
+            neg = expand_copies(collapse_copies(neg))
             neg = neg.select(ids, *neg.columns)
-            neg = neg.withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.col(_COPIES)))).drop(_COPIES)
             sampled = poisson_sample(neg, mean, seed, [spec.id_col, _COPY], round_col=ROUND).drop(_COPY)
         else:
             neg = neg.select(ids, *neg.columns)

@@ -50,4 +50,4 @@ def attach_labels(features: DataFrame, train: DataFrame, id_col: str, label_col:
 
 def scoring_rows(features: DataFrame, score: DataFrame, id_col: str) -> DataFrame:
     """Rows of ``features`` whose id occurs in the scoring export (a semi-join)."""
-    return features.join(score.select(id_col), id_col, "left_semi")
+    return features.join(score.select(id_col).distinct(), id_col, "left_semi")

@@ -73,3 +73,14 @@ def test_undersample_needs_both_classes(spark):
 
     with pytest.raises(ValueError):
         undersample(spark.createDataFrame([(1, 1)], "id long, label int"), SPEC)
+
+
+def test_large_groups_of_copies_expand_exactly_in_chunks(spark):
+    from rarescore.operators.sampling import collapse_copies, expand_copies
+
+    df = spark.range(5).select((F.col("id") % 2).alias("k"))
+    # ids 0..4 give 3 rows with k=0 and 2 with k=1; each is repeated 7 times
+    many = df.select("k", F.explode(F.array_repeat(F.lit(1), 7)).alias("z")).drop("z")
+    out = expand_copies(collapse_copies(many), chunk=4)
+    got = sorted((r["k"], r["__copy"]) for r in out.collect())
+    assert got == sorted([(0, i) for i in range(1, 22)] + [(1, i) for i in range(1, 15)])
