@@ -95,11 +95,15 @@ def read_round_csvs(spark: SparkSession, out: str, with_line: bool = False) -> D
     schema = T.StructType(
         [T.StructField("id", T.LongType()), T.StructField("probability", T.DoubleType())]
     )
+    folders = [f"{out}/round={r}" for r in sorted(finished_rounds(spark, out))]
+    if not folders:
+        cols = "round int, id bigint, probability double" + (", line bigint" if with_line else "")
+        return spark.createDataFrame([], cols)
     df = (
         spark.read.schema(schema)
         .option("header", "false")
         .option("basePath", out)
-        .csv(f"{out}/round=*")
+        .csv(folders)
         .withColumn("round", F.col("round").cast("int"))
     )
     if not with_line:
