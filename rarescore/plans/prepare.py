@@ -129,7 +129,8 @@ def prepare_features(
         F.array(*values).alias(FEATURES) if values else F.array().cast("array<double>").alias(FEATURES),
     )
     if path is not None:
-        write_table(table, path)
+        n_rows = stats[0].n_values if stats and fit_on == "all" else 2 * int(counts["__n_train"])
+        write_table(table, path, rows_hint=n_rows)
         table = stacked.sparkSession.read.parquet(path)
     return Prepared(table, layout, stats, choices, kept, n_pos, n_neg, path)
 

@@ -19,9 +19,32 @@ from pyspark.sql import types as T
 from rarescore.session import list_dir, path_exists, rename_dir
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, failing if the path already exists."""
+# Smallest file a row cap may produce, in rows.
+MIN_ROWS_PER_FILE = 10_000
+
+
+def rows_per_file(spark: SparkSession, rows: int) -> int:
+    """A row cap per output file that gives later stages about two files per core.
+
+    Only tasks holding a large share of a small table are split: on a
+    cluster, where each task writes a slice of a large table, the cap is
+    far above any task's row count and changes nothing.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    return max(MIN_ROWS_PER_FILE, -(-rows // (2 * cores)))
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, rows_hint: int | None = None
+) -> None:
+    """Write a Parquet table, failing if the path already exists.
+
+    ``rows_hint`` (the expected row count) caps the rows per file, so a table
+    written by few tasks can still be read back by many; no shuffle is added.
+    """
     writer = df.write.mode("errorifexists")
+    if rows_hint:
+        writer = writer.option("maxRecordsPerFile", rows_per_file(df.sparkSession, rows_hint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
