@@ -81,7 +81,7 @@ def fit_round_trees(
     rounds: list[int],
     spec: ExportSpec = DEFAULT_SPEC,
     seed: int | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     **tree_params,
 ) -> dict[int, object]:
     """One decision tree per round, fitted on that round's sample partition."""
@@ -128,7 +128,7 @@ def run_rounds(
     seed: int | None = None,
     distinct_test_ids: bool = False,
     resume: bool = False,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> RoundsResult:
     """Sample, fit and score every round not yet written under ``scores_dir``.
 
