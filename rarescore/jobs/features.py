@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarescore.functions.columns import log_amount, replace_sentinel, zero_count
 from rarescore.jobs._io import prep_stack, raw_exports, raw_stack
-from rarescore.operators.profiling import approx_quantiles, feature_auc
+from rarescore.operators.profiling import approx_quantiles, feature_auc, feature_drift
 from rarescore.operators.scaling import scaled
 from rarescore.operators.selection import (
     equal_column_pairs,
@@ -71,6 +71,30 @@ SELECT split, n_zero, count(*) AS n_rows,
 FROM (""" + ZERO_COUNTS_SQL + """) GROUP BY split, n_zero
 """
 
+# Distribution shift of every feature between the two exports.
+FEATURE_DRIFT_SQL = """
+WITH t AS (UNPIVOT (SELECT columns(* EXCLUDE (id, target))::DOUBLE FROM bank_train) ON COLUMNS(*) INTO NAME feature VALUE v),
+s AS (UNPIVOT (SELECT columns(* EXCLUDE (id))::DOUBLE FROM bank_test) ON COLUMNS(*) INTO NAME feature VALUE v),
+c AS (
+  SELECT feature, v, sum(a) AS a, sum(b) AS b FROM (
+    SELECT feature, v, 1 AS a, 0 AS b FROM t WHERE NOT isnan(v)
+    UNION ALL SELECT feature, v, 0, 1 FROM s WHERE NOT isnan(v))
+  GROUP BY feature, v),
+w AS (
+  SELECT feature, v, a, b,
+         sum(a) OVER (PARTITION BY feature ORDER BY v) AS ca, sum(b) OVER (PARTITION BY feature ORDER BY v) AS cb,
+         sum(a) OVER (PARTITION BY feature) AS na, sum(b) OVER (PARTITION BY feature) AS nb
+  FROM c)
+SELECT CAST(col.ordinal_position - 1 AS INTEGER) AS position, w.feature,
+       CAST(max(na) AS BIGINT) AS n_train, CAST(max(nb) AS BIGINT) AS n_test,
+       sum(v * a) / max(na) AS mean_train, sum(v * b) / max(nb) AS mean_test,
+       sum(CASE WHEN v = 0 THEN a ELSE 0 END)::DOUBLE / max(na) AS zero_share_train,
+       sum(CASE WHEN v = 0 THEN b ELSE 0 END)::DOUBLE / max(nb) AS zero_share_test,
+       max(abs(ca::DOUBLE / na - cb::DOUBLE / nb)) AS ks
+FROM w JOIN information_schema.columns col ON col.table_name = 'bank_train' AND col.column_name = w.feature
+GROUP BY ALL
+"""
+
 # Both exports stacked with an origin marker.
 STACK_SPLITS_SQL = """
 SELECT 'train' AS split, id, target FROM bank_train
@@ -226,3 +250,11 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(feature, n_rows, n_positive, auc)``: each raw feature used alone as a score."""
     train, _ = raw_exports(spark, data_dir)
     return feature_auc(train, DEFAULT_SPEC.features(train), "target")
+
+
+def export_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(position, feature, n_train, n_test, mean_train, mean_test, zero_share_train,
+    zero_share_test, ks)``: how each raw feature's distribution moved between the
+    training and the scoring export (two-sample Kolmogorov-Smirnov statistic)."""
+    train, test = raw_exports(spark, data_dir)
+    return feature_drift(train, test, DEFAULT_SPEC.features(train))

@@ -29,10 +29,17 @@ def _partitions(df: DataFrame) -> int:
 
 
 def running_total_below(
-    df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value_col: str | list[str],
+    out_col: str | list[str],
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows of the same group with a
-    strictly smaller ``order_col``.  ``df`` holds one row per (group, order value)."""
+    strictly smaller ``order_col``.  ``df`` holds one row per (group, order value).
+    Several value columns may be summed at once (lists of equal length)."""
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     n = _partitions(df)
     # Both uses below must see the same partition of every row, so the
     # range-partitioned rows are checkpointed once: two separate range
@@ -47,15 +54,18 @@ def running_total_below(
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = ranged.withColumn("__local", F.coalesce(F.sum(value_col).over(local_w), F.lit(0)))
-    totals = ranged.groupBy("__pid", *group_cols).agg(F.sum(value_col).alias("__ptot"))
+    local = ranged.select(
+        "*", *[F.coalesce(F.sum(v).over(local_w), F.lit(0)).alias(f"__local{i}") for i, v in enumerate(values)]
+    )
+    totals = ranged.groupBy("__pid", *group_cols).agg(*[F.sum(v).alias(f"__ptot{i}") for i, v in enumerate(values)])
     off_w = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__off", F.coalesce(F.sum("__ptot").over(off_w), F.lit(0))).drop("__ptot")
-    return (
-        local.join(offsets, ["__pid", *group_cols], "inner")
-        .withColumn(out_col, F.col("__off") + F.col("__local"))
-        .drop("__pid", "__local", "__off")
+    offsets = totals.select(
+        "__pid", *group_cols, *[F.coalesce(F.sum(f"__ptot{i}").over(off_w), F.lit(0)).alias(f"__off{i}") for i in range(len(values))]
     )
+    joined = local.join(offsets, ["__pid", *group_cols], "inner")
+    for i, o in enumerate(outs):
+        joined = joined.withColumn(o, F.col(f"__off{i}") + F.col(f"__local{i}"))
+    return joined.drop("__pid", *[f"__local{i}" for i in range(len(values))], *[f"__off{i}" for i in range(len(values))])
 
 
 def auc_by_group(

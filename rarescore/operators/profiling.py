@@ -74,3 +74,51 @@ def approx_quantiles(df: DataFrame, features: list[str], probs: list[float], acc
         .select("feature", F.col("e.q").alias("q"), F.col("e.value").alias("value"))
         .where(F.col("value").isNotNull())
     )
+
+
+def feature_drift(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:
+    """Per feature, how its distribution in the scoring export differs from training.
+
+    Over non-null, non-NaN values of each export: counts, means, shares of
+    zeros, and the two-sample Kolmogorov-Smirnov statistic ``ks`` = the
+    largest gap between the two empirical CDFs.  The CDFs come from counts
+    per distinct value and the distributed prefix sum of
+    :func:`rarescore.operators.evaluation.running_total_below`, so the
+    statistic is exact and no feature is gathered into one task.
+    """
+    from rarescore.operators.evaluation import running_total_below
+
+    a = unpivot_features(train, features).withColumn("__a", F.lit(1)).withColumn("__b", F.lit(0))
+    b = unpivot_features(test, features).withColumn("__a", F.lit(0)).withColumn("__b", F.lit(1))
+    v = F.col("value")
+    cells = a.unionByName(b).where(v.isNotNull() & ~F.isnan(v))
+    per_value = cells.groupBy("feature", "value").agg(
+        F.sum("__a").cast("bigint").alias("__na"), F.sum("__b").cast("bigint").alias("__nb")
+    )
+    below = running_total_below(per_value, ["feature"], "value", ["__na", "__nb"], ["__ca", "__cb"])
+    totals = per_value.groupBy("feature").agg(
+        F.sum("__na").alias("n_train"), F.sum("__nb").alias("n_test"),
+        F.sum(F.col("value") * F.col("__na")).alias("__sa"), F.sum(F.col("value") * F.col("__nb")).alias("__sb"),
+        F.sum(F.when(F.col("value") == 0, F.col("__na")).otherwise(0)).alias("__za"),
+        F.sum(F.when(F.col("value") == 0, F.col("__nb")).otherwise(0)).alias("__zb"),
+    )
+    gap = below.join(totals.select("feature", "n_train", "n_test"), "feature").select(
+        "feature",
+        F.abs(
+            F.try_divide((F.col("__ca") + F.col("__na")).cast("double"), F.col("n_train").cast("double"))
+            - F.try_divide((F.col("__cb") + F.col("__nb")).cast("double"), F.col("n_test").cast("double"))
+        ).alias("__gap"),
+    )
+    ks = gap.groupBy("feature").agg(F.max("__gap").alias("ks"))
+    order = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i + 1))])
+    return totals.join(ks, "feature", "left").select(
+        order[F.col("feature")].cast("int").alias("position"),
+        "feature",
+        F.col("n_train").cast("bigint"),
+        F.col("n_test").cast("bigint"),
+        F.try_divide(F.col("__sa"), F.col("n_train").cast("double")).alias("mean_train"),
+        F.try_divide(F.col("__sb"), F.col("n_test").cast("double")).alias("mean_test"),
+        F.try_divide(F.col("__za").cast("double"), F.col("n_train").cast("double")).alias("zero_share_train"),
+        F.try_divide(F.col("__zb").cast("double"), F.col("n_test").cast("double")).alias("zero_share_test"),
+        "ks",
+    )

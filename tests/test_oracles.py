@@ -23,6 +23,7 @@ CASES = [
     (features.row_zero_counts, features.COUNT_ZEROS_SQL),
     (features.zero_count_distribution, features.ZERO_COUNT_HISTOGRAM_SQL),
     (features.stacked_exports, features.STACK_SPLITS_SQL),
+    (features.export_feature_drift, features.FEATURE_DRIFT_SQL),
 ]
 
 

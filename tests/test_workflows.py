@@ -29,6 +29,8 @@ def test_deduplicated_trees_beat_chance_on_held_out_labels(spark, sf001, scratch
     ids = res.scores.groupBy("round").agg(F.count("*"), F.countDistinct("id")).collect()
     assert all(r[1] == r[2] for r in ids)
     avg = average_rounds(res.scores)
+    spread = res.scores.groupBy("id").agg(F.min("probability").alias("lo"), F.max("probability").alias("hi"))
+    assert avg.join(spread, "id").where("probability < lo - 1e-12 or probability > hi + 1e-12").count() == 0
     solution = read_table(spark, sf001, "test_solution")
     auc = auc_by_group(avg.join(solution, "id"), ["board"], "probability", "target").collect()
     assert all(r.auc > 0.6 for r in auc)
