@@ -55,10 +55,14 @@ COPY_CHUNK = 100_000
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
-    """Identical rows merged into one row with a ``__copies`` count; values kept exactly."""
+    """Identical rows merged into one row with a ``__copies`` count; values kept exactly.
+
+    The kept row is the group's smallest, so a recomputed task (after a lost
+    executor) produces the same row.
+    """
     cols = df.columns
     return df.groupBy(*cols).agg(
-        F.first(F.struct(*[F.col(c) for c in cols])).alias("__row"),
+        F.min(F.struct(*[F.col(c) for c in cols])).alias("__row"),
         F.count(F.lit(1)).alias(_COPIES),
     ).select(*[F.col(f"__row.{c}").alias(c) for c in cols], _COPIES)
 

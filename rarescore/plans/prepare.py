@@ -143,7 +143,8 @@ def test_rows(prepared: DataFrame, distinct_ids: bool = False, id_col: str = "id
     rows = prepared.where(F.col(SPLIT) == TEST)
     if distinct_ids:
         # repeated scoring ids are copies of one customer: score each id once
-        rows = rows.groupBy(id_col).agg(F.first(FEATURES).alias(FEATURES))
+        # (min keeps the choice deterministic if a task is recomputed)
+        rows = rows.groupBy(id_col).agg(F.min(FEATURES).alias(FEATURES))
     return rows
 
 
