@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.functions.columns import log_amount, replace_sentinel, zero_count
-from rarescore.jobs._io import prep_stack, raw_exports, raw_stack
+from rarescore.jobs._io import prep_exports, prep_stack, raw_exports, raw_stack
 from rarescore.operators.profiling import approx_quantiles, feature_auc, feature_drift
 from rarescore.operators.scaling import scaled
 from rarescore.operators.selection import (
@@ -18,7 +18,6 @@ from rarescore.operators.selection import (
 )
 from rarescore.operators.tables import SPLIT
 from rarescore.plans.prepare import accepted_stack, log_layout, long_features, prepare_features, repaired_layout
-from rarescore.jobs._io import prep_exports
 from rarescore.session import new_work_dir
 from rarescore.sources.sinks import write_table
 from rarescore.spec import DEFAULT_SPEC

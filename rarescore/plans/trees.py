@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from rarescore.operators.dedupe import deduplicate
 from rarescore.operators.models import LABEL, binary_label, fit_decision_tree
 from rarescore.operators.sampling import ROUND, require_both_classes, undersample
-from rarescore.operators.tables import SPLIT
 from rarescore.plans.prepare import (
     FEATURES,
     Prepared,

@@ -1,9 +1,9 @@
-from pyspark.sql import functions as F
 
 from rarescore.operators.dedupe import conflicting_groups, deduplicate, duplicate_groups, resolve_labels
 from rarescore.spec import ExportSpec
 
 SPEC = ExportSpec(id_col="id", label_col="label")
+# made-up customers for the test: (id, a, b, label), three profiles repeat with disagreeing labels
 ROWS = [(1, 1, 0, 1), (2, 1, 0, 0), (3, 1, 0, 0), (4, 2, 5, 0), (5, 2, 5, 1), (6, 3, 0, 0), (7, 4, 1, 1)]
 
 

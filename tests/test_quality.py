@@ -8,6 +8,8 @@ SCHEMA = "id long, var3 int, amt double, var38 double, target int"
 
 
 def _train(spark):
+    # made-up rows for the test, deliberately broken: a null, a NaN, zero and
+    # negative amounts, the region marker, a repeated row and a 64-bit id
     rows = [
         (1, 2, 0.0, 10.0, 1),
         (2, None, 0.0, 10.0, 0),
