@@ -99,3 +99,9 @@ def auc_by_group(
         "n_positive",
         F.when(denom > 0, F.col("__num") / denom).alias("auc"),
     )
+
+
+def roc_auc(df: DataFrame, score_col: str, label_col: str, positive=1) -> float | None:
+    """The exact ROC AUC of a whole table (ties count one half); None when a class is empty."""
+    row = auc_by_group(df, [], score_col, label_col, positive).first()
+    return None if row is None else row["auc"]

@@ -42,3 +42,13 @@ def test_average_rounds(spark):
     df = spark.createDataFrame([(0, 1, 0.2), (1, 1, 0.4), (0, 2, 1.0), (1, 2, 0.0)], "round int, id long, probability double")
     got = {r.id: (round(r.probability, 9), r.n_rounds) for r in average_rounds(df).collect()}
     assert got == {1: (0.3, 2), 2: (0.5, 2)}
+
+
+def test_roc_auc_of_a_whole_table(spark):
+    from rarescore.operators.evaluation import roc_auc
+
+    rnd = random.Random(3)
+    rows = [(float(rnd.randint(0, 50)), int(rnd.random() < 0.25)) for _ in range(700)]
+    df = spark.createDataFrame(rows, "s double, y int")
+    assert abs(roc_auc(df, "s", "y") - _brute(rows)) < 1e-12
+    assert roc_auc(df.where("y = 1"), "s", "y") is None
