@@ -146,7 +146,7 @@ def run_rounds(
         samples = draw_round_samples(prepared, f"{work_dir}/samples", multiplier, rounds, spec, seed)
         models = fit_round_trees(samples, todo, spec, seed, parallelism=parallelism)
         scores = score_with_models(models, test_rows(prepared.table, distinct_test_ids, spec.id_col), spec.id_col)
-        written = write_round_csvs(scores, scores_dir, if_exists="skip" if resume else "error")
+        written = write_round_csvs(scores, scores_dir, if_exists="skip" if resume else "error", rounds=todo)
     return RoundsResult(prepared, scores_dir, read_round_csvs(spark, scores_dir), written)
 
 

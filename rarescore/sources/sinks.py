@@ -69,15 +69,20 @@ def write_round_csvs(
     id_col: str = "id",
     value_col: str = "probability",
     if_exists: str = "error",
+    rounds: list[int] | None = None,
 ) -> list[int]:
     """Write one headerless ``id,probability`` CSV per round, sorted by id.
 
     ``if_exists="error"`` fails before writing anything when a round folder
     already exists; ``"skip"`` leaves existing rounds untouched and writes
-    only the missing ones.  Returns the rounds written.
+    only the missing ones.  ``rounds`` names the rounds present in
+    ``scores`` when the caller knows them (otherwise they are looked up,
+    which evaluates ``scores`` once more).  Returns the rounds written.
     """
     spark = scores.sparkSession
-    wanted = sorted(r[0] for r in scores.select(round_col).distinct().collect())
+    if rounds is None:
+        rounds = [r[0] for r in scores.select(round_col).distinct().collect()]
+    wanted = sorted(rounds)
     done = finished_rounds(spark, out)
     clash = [r for r in wanted if r in done]
     if clash and if_exists == "error":
