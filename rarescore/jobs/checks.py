@@ -54,6 +54,25 @@ FROM t GROUP BY var3
 """
 
 
+# Marker, overflow, negative-zero, NaN and null counts per export and feature.
+MARKER_VALUE_REPORT_SQL = """
+WITH a AS (SELECT columns(* EXCLUDE (id, target))::DOUBLE FROM bank_train),
+b AS (SELECT columns(* EXCLUDE (id))::DOUBLE FROM bank_test),
+ua AS (FROM a UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(*)))),
+ub AS (FROM b UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(*)))),
+t AS (SELECT 'bank_train' AS source, feature, v FROM ua UNION ALL SELECT 'bank_test', feature, v FROM ub),
+c AS (
+  SELECT source, feature,
+         count(*) FILTER (WHERE v = -999999) AS n_sentinel,
+         count(*) FILTER (WHERE v = 9999999999) AS n_overflow,
+         count(*) FILTER (WHERE v = 0 AND signbit(v)) AS n_negative_zero,
+         count(*) FILTER (WHERE isnan(v)) AS n_nan,
+         count(*) FILTER (WHERE v IS NULL) AS n_null
+  FROM t GROUP BY source, feature)
+SELECT * FROM c WHERE n_sentinel + n_overflow + n_negative_zero + n_nan + n_null > 0
+"""
+
+
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(source, id, copies, identical)`` for ids occurring more than once in an export."""
     train, test = raw_exports(spark, data_dir)

@@ -17,6 +17,8 @@ from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
 REASON = "reason"
 REASONS = ["null_feature", "nan_feature", "nonpositive_amount"]
+# Value written where an upstream division by zero overflowed.
+MARKER_OVERFLOW = 9999999999.0
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -162,34 +164,25 @@ def validate_exports(
     return spark.createDataFrame(rows, "source string, rule string, n_rows bigint")
 
 
-MARKER_OVERFLOW = 9999999999.0
-
-
 def marker_value_report(df: DataFrame, source: str, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
     """Per feature, how often it holds the sentinel, the overflow marker, -0.0, NaN or null.
 
-    One aggregate over the export; features whose counts are all zero are left out.
+    The export is unpivoted to ``(feature, value)`` inside the scan's stage and
+    counted per feature with map-side combining, so the work per row is the
+    same however wide the table is.  Features whose counts are all zero are
+    left out.
     """
-    features = spec.features(df)
-    floats = set(fractional(df, features))
-    aggs = []
-    for f in features:
-        c = F.col(f)
-        aggs += [
-            F.count_if(c == spec.sentinel).alias(f"{f}__sentinel"),
-            F.count_if(c == MARKER_OVERFLOW).alias(f"{f}__overflow"),
-            (F.count_if(is_negative_zero(c)) if f in floats else F.lit(0).cast("bigint")).alias(f"{f}__negzero"),
-            (F.count_if(F.isnan(c)) if f in floats else F.lit(0).cast("bigint")).alias(f"{f}__nan"),
-            F.count_if(c.isNull()).alias(f"{f}__null"),
-        ]
-    wide = df.agg(*aggs)
-    parts = ", ".join(
-        f"'{f}', `{f}__sentinel`, `{f}__overflow`, `{f}__negzero`, `{f}__nan`, `{f}__null`" for f in features
-    )
-    long = wide.selectExpr(
-        f"stack({len(features)}, {parts}) as (feature, n_sentinel, n_overflow, n_negative_zero, n_nan, n_null)"
+    from rarescore.operators.profiling import unpivot_features
+
+    v = F.col("value")
+    counts = unpivot_features(df, spec.features(df)).groupBy("position", "feature").agg(
+        F.count_if(v == spec.sentinel).alias("n_sentinel"),
+        F.count_if(v == MARKER_OVERFLOW).alias("n_overflow"),
+        F.count_if(is_negative_zero(v)).alias("n_negative_zero"),
+        F.count_if(F.isnan(v)).alias("n_nan"),
+        F.count_if(v.isNull()).alias("n_null"),
     )
     cols = ["n_sentinel", "n_overflow", "n_negative_zero", "n_nan", "n_null"]
-    return long.where(" + ".join(cols) + " > 0").select(
+    return counts.where(" + ".join(cols) + " > 0").select(
         F.lit(source).alias("source"), "feature", *[F.col(c).cast("bigint").alias(c) for c in cols]
     )
