@@ -73,6 +73,23 @@ SELECT * FROM c WHERE n_sentinel + n_overflow + n_negative_zero + n_nan + n_null
 """
 
 
+# Per-feature profile of the training export.
+FEATURE_PROFILE_SQL = """
+WITH a AS (SELECT columns(* EXCLUDE (id, target))::DOUBLE FROM bank_train),
+u AS (FROM a UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(*))))
+SELECT CAST(c.ordinal_position - 1 AS INTEGER) AS position, u.feature,
+       count(*) FILTER (WHERE v IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(v)) AS n_nan,
+       count(*) FILTER (WHERE v = 0) AS n_zero,
+       count(DISTINCT v) AS n_distinct,
+       min(v) FILTER (WHERE NOT isnan(v)) AS min_value,
+       max(v) FILTER (WHERE NOT isnan(v)) AS max_value,
+       avg(v) FILTER (WHERE NOT isnan(v)) AS mean_value
+FROM u JOIN information_schema.columns c ON c.table_name = 'bank_train' AND c.column_name = u.feature
+GROUP BY ALL
+"""
+
+
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(source, id, copies, identical)`` for ids occurring more than once in an export."""
     train, test = raw_exports(spark, data_dir)
