@@ -44,3 +44,27 @@ def test_codebook_forest_one_score_per_id(spark, sf0001, scratch):
     assert res.num_trees == 10
     width = {len(r[0]) for r in res.features.select("features").collect()}
     assert width == {len(res.centroids)}
+
+
+def _held_out_auc(spark, folder, scores):
+    solution = read_table(spark, folder, "test_solution")
+    rows = auc_by_group(scores.join(solution, "id"), ["board"], "probability", "target").collect()
+    return {r.board: r.auc for r in rows}
+
+
+def test_codebook_forest_beats_chance_with_default_codebook(spark, sf001, scratch):
+    train, test = raw_exports(spark, sf001)
+    res = codebook_forest(spark, train, test, scratch)
+    assert len(res.centroids) <= 300 and res.num_trees == 10
+    aucs = _held_out_auc(spark, sf001, res.scores)
+    assert all(a > 0.55 for a in aucs.values()), aucs
+
+
+def test_forest_on_standardized_inputs(spark, sf001):
+    from rarescore.jobs.codebook import standardized_forest_scores
+
+    scores = standardized_forest_scores(spark, sf001)
+    r = scores.agg(F.min("probability"), F.max("probability"), F.count("*"), F.countDistinct("id")).first()
+    assert 0.0 <= r[0] <= r[1] <= 1.0 and r[2] == r[3]
+    aucs = _held_out_auc(spark, sf001, scores)
+    assert all(a > 0.65 for a in aucs.values()), aucs
