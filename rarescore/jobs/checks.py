@@ -90,6 +90,62 @@ GROUP BY ALL
 """
 
 
+# Per export row: whether some feature is null or NaN (input to the two checks below).
+_ROW_FLAGS_SQL = """
+  SELECT 'bank_train' AS source, id, var3, var38, target,
+         list_count(list_value(*COLUMNS(* EXCLUDE (id, target)))) < len(list_value(*COLUMNS(* EXCLUDE (id, target)))) AS has_null,
+         list_count(list_filter(list_value(*COLUMNS(* EXCLUDE (id, target))), lambda x: isnan(x::DOUBLE))) > 0 AS has_nan
+  FROM bank_train
+  UNION ALL
+  SELECT 'bank_test', id, var3, var38, NULL,
+         list_count(list_value(*COLUMNS(* EXCLUDE (id)))) < len(list_value(*COLUMNS(* EXCLUDE (id)))),
+         list_count(list_filter(list_value(*COLUMNS(* EXCLUDE (id))), lambda x: isnan(x::DOUBLE))) > 0
+  FROM bank_test
+"""
+
+# Rows of each export breaking each input rule.
+VALIDATE_EXPORTS_SQL = """
+WITH f AS (""" + _ROW_FLAGS_SQL + """),
+c AS (
+  SELECT source,
+         count(*) AS all_rows,
+         count(*) FILTER (WHERE has_null) AS null_feature,
+         count(*) FILTER (WHERE has_nan) AS nan_feature,
+         count(*) FILTER (WHERE var38 <= 0) AS nonpositive_amount,
+         count(*) FILTER (WHERE var3 = -999999) AS sentinel_region,
+         count(*) FILTER (WHERE (source = 'bank_train' AND id IN (SELECT id FROM bank_test))
+                             OR (source = 'bank_test' AND id IN (SELECT id FROM bank_train))) AS id_clash,
+         count(*) FILTER (WHERE id < -2147483648 OR id > 2147483647) AS wide_id,
+         count(*) FILTER (WHERE target = 1) AS positive,
+         count(*) FILTER (WHERE target IS DISTINCT FROM 1) AS negative
+  FROM f GROUP BY source),
+r AS (
+  SELECT 'bank_train' AS source, (SELECT count(*) FROM bank_train) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bank_train)) AS repeated_row
+  UNION ALL
+  SELECT 'bank_test', (SELECT count(*) FROM bank_test) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bank_test))),
+l AS (
+  UNPIVOT (SELECT c.* EXCLUDE (positive, negative), r.repeated_row,
+                  CASE WHEN c.source = 'bank_train' THEN positive END AS positive,
+                  CASE WHEN c.source = 'bank_train' THEN negative END AS negative
+           FROM c JOIN r USING (source))
+  ON COLUMNS(* EXCLUDE (source)) INTO NAME rule VALUE n_rows)
+SELECT source, rule, CAST(n_rows AS BIGINT) AS n_rows FROM l
+"""
+
+# Ids with a row the models cannot take, with the first reason that applies.
+QUARANTINE_BAD_ROWS_SQL = """
+WITH f AS (""" + _ROW_FLAGS_SQL + """),
+b AS (
+  SELECT source, id,
+         CASE WHEN has_null THEN 1 WHEN has_nan THEN 2 WHEN var38 <= 0 THEN 3 END AS r
+  FROM f)
+SELECT source, id,
+       CASE min(r) WHEN 1 THEN 'null_feature' WHEN 2 THEN 'nan_feature' ELSE 'nonpositive_amount' END AS reason,
+       count(*) AS copies
+FROM b WHERE r IS NOT NULL GROUP BY source, id
+"""
+
+
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(source, id, copies, identical)`` for ids occurring more than once in an export."""
     train, test = raw_exports(spark, data_dir)

@@ -19,6 +19,8 @@ CASES = [
     (checks.region_code_counts, checks.REGION_VALUE_COUNTS_SQL),
     (checks.marker_values, checks.MARKER_VALUE_REPORT_SQL),
     (checks.training_feature_profile, checks.FEATURE_PROFILE_SQL),
+    (checks.export_rule_counts, checks.VALIDATE_EXPORTS_SQL),
+    (checks.quarantined_rows, checks.QUARANTINE_BAD_ROWS_SQL),
     (features.raw_feature_variances, features.FEATURE_VARIANCES_SQL),
     (features.log_amounts, features.LOG_AMOUNT_SQL),
     (features.repaired_region_codes, features.REPLACE_SENTINEL_SQL),
