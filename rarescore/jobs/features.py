@@ -37,6 +37,26 @@ FROM l JOIN information_schema.columns c ON c.table_name = 'bank_train' AND c.co
 GROUP BY ALL
 """
 
+# Constant features: kept only when the variance is above 0.
+DROP_CONSTANT_FEATURES_SQL = """
+SELECT position, feature, variance, coalesce(variance > 0, false) AS kept
+FROM (""" + FEATURE_VARIANCES_SQL + """)
+"""
+
+# Equal-variance features: the first varying feature of each variance is kept.
+DROP_DUPLICATE_FEATURES_SQL = """
+WITH v AS (""" + FEATURE_VARIANCES_SQL + """),
+d AS (
+  SELECT a.position, min_by(b.feature, b.position) AS duplicate_of
+  FROM v a JOIN v b
+    ON b.position < a.position AND a.variance > 0 AND b.variance > 0
+   AND abs(a.variance - b.variance) <= 1e-12 * greatest(abs(a.variance), abs(b.variance))
+  GROUP BY a.position)
+SELECT v.position, v.feature, v.variance,
+       coalesce(v.variance > 0, false) AND d.duplicate_of IS NULL AS kept, d.duplicate_of
+FROM v LEFT JOIN d USING (position)
+"""
+
 # Natural log of the amount, null unless positive.
 LOG_AMOUNT_SQL = """
 SELECT 'train' AS split, id, CASE WHEN var38 > 0 THEN ln(var38) END AS log_var38 FROM bank_train
