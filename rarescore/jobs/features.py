@@ -114,6 +114,37 @@ FROM w JOIN information_schema.columns col ON col.table_name = 'bank_train' AND
 GROUP BY ALL
 """
 
+# Pre-processed exports in long form with per-feature mean and standard deviation.
+_PREP_LONG_SQL = """
+WITH a AS (SELECT 'train' AS split, id, columns(* EXCLUDE (id, target))::DOUBLE FROM prep_train),
+b AS (SELECT 'test' AS split, id, columns(* EXCLUDE (id))::DOUBLE FROM prep_test),
+u AS (
+  FROM a UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (split, id))))
+  UNION ALL
+  FROM b UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (split, id))))),
+st AS (
+  SELECT feature, avg(value) FILTER (WHERE NOT isnan(value)) AS m,
+         stddev_samp(value) FILTER (WHERE NOT isnan(value)) AS s
+  FROM u GROUP BY feature)
+SELECT split, id, feature, value, m, s FROM u JOIN st USING (feature)
+"""
+
+# Each pre-processed feature divided by its sample standard deviation.
+SCALE_FEATURES_SQL = """
+SELECT split, id, feature,
+       CASE WHEN value IS NULL THEN NULL WHEN isnan(value) THEN value
+            WHEN s IS NULL OR s = 0 THEN 0.0 ELSE value / s END AS value
+FROM (""" + _PREP_LONG_SQL + """)
+"""
+
+# Each pre-processed feature as a z-score.
+STANDARDIZE_FEATURES_SQL = """
+SELECT split, id, feature,
+       CASE WHEN value IS NULL THEN NULL WHEN isnan(value) THEN value
+            WHEN s IS NULL OR s = 0 THEN 0.0 ELSE (value - m) / s END AS value
+FROM (""" + _PREP_LONG_SQL + """)
+"""
+
 # Both exports stacked with an origin marker.
 STACK_SPLITS_SQL = """
 SELECT 'train' AS split, id, target FROM bank_train

@@ -29,6 +29,8 @@ CASES = [
     (features.row_zero_counts, features.COUNT_ZEROS_SQL),
     (features.zero_count_distribution, features.ZERO_COUNT_HISTOGRAM_SQL),
     (features.stacked_exports, features.STACK_SPLITS_SQL),
+    (features.prep_scaled_values, features.SCALE_FEATURES_SQL),
+    (features.prep_standardized_values, features.STANDARDIZE_FEATURES_SQL),
     (features.export_feature_drift, features.FEATURE_DRIFT_SQL),
 ]
 
