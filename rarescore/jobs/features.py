@@ -57,6 +57,40 @@ SELECT v.position, v.feature, v.variance,
 FROM v LEFT JOIN d USING (position)
 """
 
+# The tree workflow's derived layout over both raw exports, and which features it keeps.
+SELECTED_FEATURE_LIST_SQL = """
+WITH raw AS (
+  SELECT columns(* EXCLUDE (id, target)) FROM bank_train
+  UNION ALL BY NAME
+  SELECT columns(* EXCLUDE (id)) FROM bank_test),
+d AS (
+  SELECT columns(* EXCLUDE (var3, var38))::DOUBLE,
+         CASE WHEN var38 > 0 THEN ln(var38) END AS log_var38,
+         CASE WHEN var3 = -999999 THEN 2.0 ELSE var3::DOUBLE END AS var3_fixed
+  FROM raw),
+z AS (
+  SELECT *, list_count(list_filter(list_value(*COLUMNS(*)), lambda x: x = 0))::DOUBLE AS zero_count FROM d),
+u AS (FROM z UNPIVOT (v FOR feature IN (COLUMNS(*)))),
+pos AS (
+  SELECT column_name AS feature, CAST(ordinal_position - 2 AS INTEGER) AS position
+  FROM information_schema.columns
+  WHERE table_name = 'bank_train' AND column_name NOT IN ('id', 'target', 'var3', 'var38')
+  UNION ALL SELECT 'log_var38', 91 UNION ALL SELECT 'var3_fixed', 92 UNION ALL SELECT 'zero_count', 93),
+v AS (
+  SELECT p.position, p.feature,
+         CASE WHEN count(u.v) FILTER (WHERE NOT isnan(u.v)) < 2 THEN NULL
+              ELSE var_samp(u.v) FILTER (WHERE NOT isnan(u.v)) END AS variance
+  FROM pos p LEFT JOIN u USING (feature) GROUP BY ALL),
+dup AS (
+  SELECT a.position FROM v a JOIN v b
+    ON b.position < a.position AND a.variance > 0 AND b.variance > 0
+   AND abs(a.variance - b.variance) <= 1e-12 * greatest(abs(a.variance), abs(b.variance))
+  GROUP BY a.position)
+SELECT position, feature, variance,
+       coalesce(variance > 0, false) AND position NOT IN (SELECT position FROM dup) AS kept
+FROM v
+"""
+
 # Natural log of the amount, null unless positive.
 LOG_AMOUNT_SQL = """
 SELECT 'train' AS split, id, CASE WHEN var38 > 0 THEN ln(var38) END AS log_var38 FROM bank_train

@@ -24,6 +24,7 @@ CASES = [
     (features.raw_feature_variances, features.FEATURE_VARIANCES_SQL),
     (features.constant_feature_choices, features.DROP_CONSTANT_FEATURES_SQL),
     (features.variance_duplicate_choices, features.DROP_DUPLICATE_FEATURES_SQL),
+    (features.derived_feature_choices, features.SELECTED_FEATURE_LIST_SQL),
     (features.log_amounts, features.LOG_AMOUNT_SQL),
     (features.repaired_region_codes, features.REPLACE_SENTINEL_SQL),
     (features.row_zero_counts, features.COUNT_ZEROS_SQL),
