@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from rarescore.jobs._io import raw_exports
 from rarescore.operators.profiling import feature_profile
 from rarescore.operators.quality import (
-    REASON,
     marker_value_report,
     quarantine_summary,
+    read_quarantine_split,
     repeated_rows,
     split_id_overlap,
-    tag_bad_rows,
     validate_exports,
+    write_quarantine_split,
 )
 from rarescore.session import new_work_dir
-from rarescore.sources.sinks import write_table
 from rarescore.spec import DEFAULT_SPEC
 
 # Ids in both exports with their row counts.
@@ -180,13 +179,9 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_work_dir(spark, "quarantine")
     out = []
     for source, df in (("bank_train", train), ("bank_test", test)):
-        tagged = tag_bad_rows(df).withColumn(
-            "status", F.when(F.col(REASON).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-        )
         path = f"{base}/{source}"
-        write_table(tagged, path, partition_by=["status"])
-        written = spark.read.parquet(path)
-        bad = written.where(F.col("status") == "quarantined")
+        write_quarantine_split(df, path)
+        _, bad = read_quarantine_split(spark, path, df.columns)
         out.append(quarantine_summary(bad, source))
     return out[0].unionByName(out[1])
 

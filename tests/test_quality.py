@@ -65,3 +65,14 @@ def test_repeated_rows_identical_flag(spark):
     df = spark.createDataFrame(rows, "id long, x double")
     got = {r.id: (r.copies, r.identical) for r in repeated_rows(df, "t").collect()}
     assert got == {1: (2, True), 2: (2, True), 3: (2, True), 4: (2, False)}
+
+
+def test_quarantine_split_round_trip(spark, scratch):
+    from rarescore.operators.quality import read_quarantine_split, write_quarantine_split
+
+    train = _train(spark)
+    write_quarantine_split(train, f"{scratch}/q")
+    ok, bad = read_quarantine_split(spark, f"{scratch}/q", train.columns)
+    assert ok.columns == train.columns
+    assert ok.count() + bad.count() == train.count()
+    assert sorted(ok.collect()) == sorted(split_valid_rows(train)[0].collect())
