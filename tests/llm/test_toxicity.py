@@ -29,7 +29,7 @@ def test_folding_undoes_disguises():
 def test_learned_words_their_disguises_and_exceptions(spark):
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(labelled(), LABELLED))
     assert " snotnose monkey " in lexicon.exceptions
-    texts = ["you snotnose", "you Sn0tnоse", "grumblefarts everywhere", "the snotnose monkey", "green river", "", None, "river " * 50_000]
+    texts = ["you snotnose", "you Sn0tnоse", "grumblefart, everywhere", "the snotnose monkey", "green river", "", None, "river " * 50_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     scored = {r.doc_id: r for r in toxicity.score_toxicity(docs, lexicon).collect()}
     assert [scored[i].predicted for i in range(8)] == [1, 1, 1, 0, 0, 0, 0, 0]
