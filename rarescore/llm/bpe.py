@@ -44,8 +44,8 @@ from rarescore.llm.tables import read_corpus
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Words and machine states a worker remembers before it starts afresh; this bounds memory and changes no result.
-WORDS_KEPT = 700_000
-STATES_KEPT = 250_000
+WORDS_KEPT = 350_000
+STATES_KEPT = 200_000
 
 
 def _ranges(major: str) -> str:
@@ -137,11 +137,12 @@ class BpeTransducer:
             if part in self.open:
                 alive.append((last, part, owed))
         alive.append(done)
-        first, others = alive[0][2], alive[1:]
-        agreed = 0
-        while agreed < len(first) and all(len(t[2]) > agreed and t[2][agreed] == first[agreed] for t in others):
-            agreed += 1
-        threads = tuple((last, part, owed[agreed:]) for last, part, owed in alive)
+        first, agreed = alive[0][2], 0
+        if first:
+            lists = [thread[2] for thread in alive]
+            while all(owed[agreed : agreed + 1] == first[agreed : agreed + 1] != () for owed in lists):
+                agreed += 1
+        threads = tuple((last, part, owed[agreed:]) for last, part, owed in alive) if agreed else tuple(alive)
         number = self.numbers.get(threads)
         if number is None:
             number = self.numbers[threads] = len(self.threads)
@@ -277,12 +278,15 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
     names in a text are ordinary text.
     """
 
+    def encoded(texts: pa.Array, encoder: TextEncoder) -> pa.Array:
+        packed = [encoder.encode(t) if (t := x.as_py()) else b"" for x in texts]
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks)
-        for texts in batches:
-            packed = [encoder.encode(t) if (t := x.as_py()) else b"" for x in texts]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+        # No name keeps a batch while the next one is read.
+        yield from (encoded(texts, encoder) for texts in batches)
 
     column = F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(F.col(text).cast("string"))
     return docs.withColumn(output, column)
@@ -291,15 +295,14 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
 def decode_tokens(docs: DataFrame, ranks: bytes, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
     """``docs`` with the text that the token ids stand for in ``output``; null ids give an empty text."""
 
+    def decoded(ids: pa.Scalar, decoder: StreamingDecoder) -> str:
+        values = ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)
+        chunks = (values[i : i + 65536].tolist() for i in range(0, len(values), 65536))
+        return "".join([*map(decoder.feed, chunks), decoder.close()])
+
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = StreamingDecoder(_tokens(ranks))
-        for lists in batches:
-            texts = []
-            for x in lists:
-                values = x.values.to_numpy() if x.is_valid else np.empty(0, np.int32)
-                chunks = range(0, len(values), 65536)
-                texts.append("".join([*(decoder.feed(values[i : i + 65536].tolist()) for i in chunks), decoder.close()]))
-            yield pa.array(texts, pa.string())
+        yield from (pa.array((decoded(x, decoder) for x in lists), pa.string()) for lists in batches)
 
     return docs.withColumn(output, F.arrow_udf(decode, T.StringType())(F.col(ids)))
 
