@@ -48,13 +48,13 @@ def poisson_training_sample(
 ) -> DataFrame:
     """``(id, target)`` of a sample with replacement: every row of ``bank_train``
     appears ``Poisson(fraction)`` times, independently; repeated rows each get a draw."""
-    train = read_table(spark, data_dir, "bank_train")
+    train = read_table(spark, data_dir, "bank_train").select("id", "target")
     return poisson_sample(train, fraction, seed, ["id"], unique_key=False).select("id", "target")
 
 
 def training_undersample(spark: SparkSession, data_dir: str, multiplier: float = 5.0, seed: int = SEED) -> DataFrame:
     """``(id, target)``: every positive once, each negative ``Poisson(multiplier * P / N)`` times."""
-    train = read_table(spark, data_dir, "bank_train")
+    train = read_table(spark, data_dir, "bank_train").select("id", "target")
     return undersample(train, DEFAULT_SPEC, multiplier=multiplier, seed=seed, unique_key=False).select("id", "target")
 
 
@@ -62,6 +62,6 @@ def training_undersample_rounds(
     spark: SparkSession, data_dir: str, multiplier: float = 5.0, rounds: int = 20, seed: int = SEED
 ) -> DataFrame:
     """``(round, id, target)``: ``rounds`` independent under-samples sharing the positives."""
-    train = read_table(spark, data_dir, "bank_train")
+    train = read_table(spark, data_dir, "bank_train").select("id", "target")
     out = undersample(train, DEFAULT_SPEC, multiplier=multiplier, seed=seed, rounds=rounds, unique_key=False)
     return out.select(F.col("round").cast("int"), "id", "target")

@@ -42,11 +42,6 @@ def binary_label(label_col: str, positive=1) -> Column:
     return F.when(F.col(label_col) == F.lit(positive), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def assemble(df: DataFrame, cols: list[str], output: str = FEATURES) -> DataFrame:
-    """Pack numeric columns into one vector column, in the given order."""
-    return VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="error").transform(df)
-
-
 def array_features(col: str | Column) -> Column:
     """An ``array<double>`` column as an ML vector."""
     return array_to_vector(F.col(col) if isinstance(col, str) else col)

@@ -47,33 +47,30 @@ def feature_profile(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def feature_auc(df: DataFrame, features: list[str], label_col: str, positive=1) -> DataFrame:
-    """Per feature: rows with a value, positives among them and the AUC of the raw value as a score."""
+    """Per feature: rows with a value, positives among them and the AUC of the raw value as a score.
+
+    A feature without any value has 0 rows and no AUC."""
     long = unpivot_features(df, features, keep=[label_col])
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return auc_by_group(long, ["feature"], "value", label_col, positive).select("feature", "n_rows", "n_positive", "auc")
+    scored = auc_by_group(long, ["feature"], "value", label_col, positive)
+    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return every.join(scored, "feature", "left").select("feature", count("n_rows"), count("n_positive"), "auc")
 
 
-def approx_quantiles(df: DataFrame, features: list[str], probs: list[float], accuracy: int = 10000) -> DataFrame:
+def approx_quantiles(df: DataFrame, features: list[str], probs: list[float], accuracy: int = 1000) -> DataFrame:
     """``(feature, q, value)``: Greenwald-Khanna quantiles of each feature's non-null, non-NaN values.
 
     Every returned value is one of the feature's values and its rank is
-    within ``n / accuracy`` of ``q * n``.  The sketches are merged per task,
-    so memory is bounded by ``accuracy`` per feature, not by the row count.
+    within ``n / accuracy`` of ``q * n``.  Each feature's sketches meet in
+    a task of their own, bounded by ``accuracy`` and not by the row count.
     """
-    aggs = [
-        F.percentile_approx(F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")), probs, accuracy).alias(f"q{i}")
-        for i, f in enumerate(features)
-    ]
-    wide = df.agg(*aggs)
     qs = F.array(*[F.lit(float(q)) for q in probs])
-    rows = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"q{i}").alias("vals")) for i, f in enumerate(features)])
-    return (
-        wide.select(F.explode(rows).alias("r"))
-        .select("r.feature", F.arrays_zip(qs.alias("q"), F.col("r.vals").alias("value")).alias("z"))
-        .select("feature", F.explode("z").alias("e"))
-        .select("feature", F.col("e.q").alias("q"), F.col("e.value").alias("value"))
-        .where(F.col("value").isNotNull())
-    )
+    long = unpivot_features(df, features).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    sketched = long.groupBy("feature").agg(F.percentile_approx("value", qs, F.lit(accuracy)).alias("vals"))
+    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    pairs = F.explode(F.arrays_zip(qs.alias("q"), F.coalesce("vals", F.array_repeat(F.lit(None).cast("double"), len(probs))).alias("value")))
+    return every.join(sketched, "feature", "left").select("feature", pairs.alias("__p")).select("feature", F.col("__p.q").alias("q"), F.col("__p.value").alias("value"))
 
 
 def feature_drift(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:

@@ -41,31 +41,23 @@ def accepted_rows(df: DataFrame, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
     return split_valid_rows(df, spec)[0]
 
 
-STATUS = "status"
-
-
 def write_quarantine_split(df: DataFrame, path: str, spec: ExportSpec = DEFAULT_SPEC) -> None:
-    """Write an export once, partitioned into ``status=accepted`` and ``status=quarantined``.
-
-    One scan tags every row with its reason (null for usable rows), so both
-    outputs come from a single pass over the export.
-    """
+    """Write the accepted rows to ``path/accepted``, exactly as exported, and the others to
+    ``path/quarantined``, each with its reason."""
     from rarescore.sources.sinks import write_table
 
-    tagged = tag_bad_rows(df, spec).withColumn(
-        STATUS, F.when(F.col(REASON).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    )
-    write_table(tagged, path, partition_by=[STATUS])
+    accepted, quarantined = split_valid_rows(df, spec)
+    write_table(accepted, f"{path}/accepted")
+    write_table(quarantined, f"{path}/quarantined")
 
 
 def read_quarantine_split(spark: SparkSession, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """The accepted rows with exactly ``columns`` (as exported), and the quarantined rows with their reason.
 
-    Each side reads only its own partition folder.
+    Each side reads only its own folder.
     """
-    written = spark.read.parquet(path)
-    accepted = written.where(F.col(STATUS) == "accepted").select(*columns)
-    quarantined = written.where(F.col(STATUS) == "quarantined").select(*columns, REASON)
+    accepted = spark.read.parquet(f"{path}/accepted").select(*columns)
+    quarantined = spark.read.parquet(f"{path}/quarantined").select(*columns, REASON)
     return accepted, quarantined
 
 

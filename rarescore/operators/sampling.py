@@ -103,10 +103,12 @@ def poisson_sample(
     ``mean`` may exceed 1.  ``key_cols`` identify a row (and ``round_col``
     its round, when several independent samples are drawn at once).  With
     ``unique_key=False`` identical rows are allowed: they are collapsed and
-    each copy gets its own draw.
+    each copy gets its own draw.  Different rows under one key draw
+    independently too, as their content enters the hash.
     """
     keys: list = ([round_col] if round_col else []) + list(key_cols)
     if not unique_key:
+        keys.append(F.xxhash64(*df.columns))
         df = expand_copies(collapse_copies(df))
         keys.append(_COPY)
     k = poisson_count(keyed_uniform(seed, *keys), mean)
@@ -142,9 +144,10 @@ def undersample(
         ids = F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias(ROUND)
         pos = pos.select(ids, *pos.columns)
         if not unique_key:
+            content = F.xxhash64(*neg.columns)
             neg = expand_copies(collapse_copies(neg))
             neg = neg.select(ids, *neg.columns)
-            sampled = poisson_sample(neg, mean, seed, [spec.id_col, _COPY], round_col=ROUND).drop(_COPY)
+            sampled = poisson_sample(neg, mean, seed, [spec.id_col, content, _COPY], round_col=ROUND).drop(_COPY)
         else:
             neg = neg.select(ids, *neg.columns)
             sampled = poisson_sample(neg, mean, seed, [spec.id_col], round_col=ROUND)

@@ -25,9 +25,3 @@ def scaled(x: Column, stat: FeatureStat, center: bool) -> Column:
     if center:
         return (x - F.lit(float(stat.mean))) / F.lit(s)
     return x / F.lit(s)
-
-
-def scale_columns(stats: list[FeatureStat], exprs: dict[str, Column] | None = None, center: bool = False) -> list[Column]:
-    """Scaled versions of the features, each aliased to the feature's name."""
-    exprs = exprs or {}
-    return [scaled(exprs.get(s.feature, F.col(s.feature)), s, center).alias(s.feature) for s in stats]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,11 @@ class FeatureStat:
         return max(self.variance, 0.0) ** 0.5
 
 
+def exact_variance(v: Column) -> Column:
+    """Sample variance; exactly 0 for a constant, where merged partial results leave a rounding remainder."""
+    return F.when(F.min(v) == F.max(v), F.lit(0.0)).otherwise(F.var_samp(v))
+
+
 def _stat_aggs(features: list[str | Column]) -> list[Column]:
     aggs = []
     for i, f in enumerate(features):
@@ -44,7 +50,7 @@ def _stat_aggs(features: list[str | Column]) -> list[Column]:
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"m{i}"),
-            F.var_samp(v).alias(f"v{i}"),
+            exact_variance(v).alias(f"v{i}"),
         ]
     return aggs
 
@@ -79,12 +85,13 @@ def feature_stats(
         return empty, {name: value for name, value in df.agg(*more).first().asDict().items()}
     if clean and features:
         vec = array_to_vector(F.array(*[c.cast("double") for c in cols]))
-        summary = Summarizer.metrics("count", "mean", "variance").summary(vec).alias("__s")
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vec).alias("__s")
         row = df.agg(summary, *more).first()
         s = row["__s"]
         n = int(s["count"]) if s is not None else 0
         means = s["mean"].toArray() if n else [None] * len(features)
-        vars_ = s["variance"].toArray() if n else [None] * len(features)
+        constant = s["min"].toArray() == s["max"].toArray() if n else False
+        vars_ = np.where(constant, 0.0, s["variance"].toArray()) if n else [None] * len(features)
         out = [
             FeatureStat(i + 1, f, n, float(means[i]) if n else None, float(vars_[i]) if n >= 2 else None)
             for i, f in enumerate(features)

@@ -32,22 +32,3 @@ def stack_splits(train: DataFrame, test: DataFrame, spec: ExportSpec = DEFAULT_S
         *features,
     )
     return a.unionByName(b)
-
-
-def rows_of_class(df: DataFrame, label_col: str, value) -> DataFrame:
-    """Rows whose label equals ``value``."""
-    return df.where(F.col(label_col) == F.lit(value))
-
-
-def attach_labels(features: DataFrame, train: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """Training rows of a table of derived features, with their labels restored by id.
-
-    Only valid when ids are unique across both exports; the workflows carry
-    ``split`` and the label through instead of joining.
-    """
-    return features.join(train.select(id_col, label_col), id_col, "inner")
-
-
-def scoring_rows(features: DataFrame, score: DataFrame, id_col: str) -> DataFrame:
-    """Rows of ``features`` whose id occurs in the scoring export (a semi-join)."""
-    return features.join(score.select(id_col).distinct(), id_col, "left_semi")

@@ -14,6 +14,7 @@ write one headerless CSV per round.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -45,7 +46,7 @@ VECTOR = "__vec"
 class RoundsResult:
     """Outcome of a tree workflow: the prepared features, the score folder and the scores."""
 
-    prepared: Prepared
+    prepared: Prepared | None
     scores_dir: str
     scores: DataFrame
     rounds_written: list[int]
@@ -138,8 +139,6 @@ def run_rounds(
     """
     spark = prepared.table.sparkSession
     done = finished_rounds(spark, scores_dir) if resume else set()
-    if done and not resume:
-        raise FileExistsError(scores_dir)
     todo = [r for r in range(rounds) if r not in done]
     written: list[int] = []
     if todo:
@@ -225,12 +224,19 @@ def deduplicated_trees(
     Training rows equal in every feature become one row (smallest id, label
     by majority vote with ties positive); the region code's unknown marker
     is replaced and the zero count joins feature selection.  ``fit_on="train"``
-    keeps scoring rows out of every fit.  Output rows: ``(round, id,
+    keeps scoring rows out of every fit.  ``resume=True`` continues a stopped
+    run in its own ``work_dir``: finished rounds stay as they are, the tables
+    of the missing ones go to a folder of their own, and a complete run writes
+    nothing.  Output rows: ``(round, id,
     probability)``, one per round and distinct accepted scoring id.
     """
     spec = ExportSpec(**{**spec.__dict__, "seed": seed})
-    prepared = prepare_deduplicated(spark, train, test, work_dir, spec, fit_on)
     scores_dir = scores_dir or f"{work_dir}/scores"
+    if resume:
+        if finished_rounds(spark, scores_dir) >= set(range(rounds)):
+            return RoundsResult(None, scores_dir, read_round_csvs(spark, scores_dir), [])
+        work_dir = f"{work_dir}/resumed-{uuid.uuid4().hex[:12]}"
+    prepared = prepare_deduplicated(spark, train, test, work_dir, spec, fit_on)
     return run_rounds(
         prepared, work_dir, scores_dir, multiplier, rounds, spec, seed, distinct_test_ids=True, resume=resume
     )

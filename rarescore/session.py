@@ -63,6 +63,7 @@ def rename_dir(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.mkdirs(jpath)
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write an empty ``_SUCCESS`` file into a folder whose content is complete."""
+    fs, jpath = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(jpath, True).close()

@@ -3,8 +3,8 @@
 Round scores go to one folder per round, ``<out>/round=<r>``, each holding a
 single headerless CSV file sorted by id.  All rounds are written by one Spark
 job into a fresh staging folder, and each finished round folder is then moved
-into place with a rename.  A round folder therefore exists only when its file
-is complete, which is what makes a stopped run resumable: existing round
+into place and marked complete by a file written last, as a rename is not
+atomic on every store.  This makes a stopped run resumable: marked round
 folders are finished and are never written again.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarescore.session import list_dir, path_exists, rename_dir
+from rarescore.session import list_dir, mark_complete, path_exists, rename_dir
 
 
 # Smallest file a row cap may produce, in rows.
@@ -51,14 +51,16 @@ def write_table(
 
 
 def finished_rounds(spark: SparkSession, out: str) -> set[int]:
-    """Rounds whose folder is in place under ``out``."""
+    """Rounds under ``out`` whose folder carries the marker written last."""
     done = set()
     for name in list_dir(spark, out):
         if name.startswith("round="):
             try:
-                done.add(int(name.split("=", 1)[1]))
+                number = int(name.split("=", 1)[1])
             except ValueError:
                 continue
+            if path_exists(spark, f"{out}/{name}/_SUCCESS"):
+                done.add(number)
     return done
 
 
@@ -108,7 +110,8 @@ def write_round_csvs(
                 src, header=False
             )
         if not rename_dir(spark, src, f"{out}/round={r}"):
-            raise FileExistsError(f"round {r} appeared under {out} while writing")
+            raise FileExistsError(f"the folder of round {r} under {out} exists but is not complete")
+        mark_complete(spark, f"{out}/round={r}")
     return todo
 
 
