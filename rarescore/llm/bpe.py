@@ -29,14 +29,13 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rarescore.llm.tables import read_corpus
 
@@ -270,6 +269,23 @@ def rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(texts: pa.Array, encoder: TextEncoder) -> pa.Array:
+    packed = [encoder.encode(t) if (t := x.as_py()) else b"" for x in texts]
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+
+
+def _decoded(lists: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    decoder = StreamingDecoder(tokens)
+
+    def text(ids: pa.Scalar) -> str:
+        values = ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)
+        chunks = (values[i : i + 65536].tolist() for i in range(0, len(values), 65536))
+        return "".join([*map(decoder.feed, chunks), decoder.close()])
+
+    return pa.array(map(text, lists), pa.string())
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in ``output`` (array<int>).
 
@@ -278,33 +294,33 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
     names in a text are ordinary text.
     """
 
-    def encoded(texts: pa.Array, encoder: TextEncoder) -> pa.Array:
-        packed = [encoder.encode(t) if (t := x.as_py()) else b"" for x in texts]
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks)
-        # No name keeps a batch while the next one is read.
-        yield from (encoded(texts, encoder) for texts in batches)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoded(texts, _encoder(ranks))
 
-    column = F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(F.col(text).cast("string"))
-    return docs.withColumn(output, column)
+    return docs.withColumn(output, encode(F.col(text).cast("string")))
 
 
 def decode_tokens(docs: DataFrame, ranks: bytes, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
     """``docs`` with the text that the token ids stand for in ``output``; null ids give an empty text."""
 
-    def decoded(ids: pa.Scalar, decoder: StreamingDecoder) -> str:
-        values = ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)
-        chunks = (values[i : i + 65536].tolist() for i in range(0, len(values), 65536))
-        return "".join([*map(decoder.feed, chunks), decoder.close()])
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return _decoded(lists, _tokens(ranks))
+
+    return docs.withColumn(output, decode(ids))
+
+
+def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and the text ``decoded`` from them, by one worker per task."""
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = StreamingDecoder(_tokens(ranks))
-        yield from (pa.array((decoded(x, decoder) for x in lists), pa.string()) for lists in batches)
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, _encoder(ranks))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, _tokens(ranks))], names=["token_ids", "decoded"])
 
-    return docs.withColumn(output, F.arrow_udf(decode, T.StringType())(F.col(ids)))
+    both_ways = docs.withColumn("__both", both(F.col(text).cast("string")))
+    return both_ways.withColumns({c: F.col(f"__both.{c}") for c in ("token_ids", "decoded")}).drop("__both")
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -313,7 +329,7 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     The digests cover the decimal ids joined by single spaces and the decoded
     bytes, so two runs, or another tokenizer, can be compared without the ids.
     """
-    tokens = decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    tokens = round_trip(docs.select("doc_id", "text"), ranks).drop("text")
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
