@@ -29,7 +29,7 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -294,11 +294,12 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
     names in a text are ordinary text.
     """
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoded(texts, _encoder(ranks))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Lives as long as the task: what it remembers is not in the way of later stages.
+        encoder = TextEncoder(parse_ranks(ranks))
+        yield from (_encoded(texts, encoder) for texts in batches)
 
-    return docs.withColumn(output, encode(F.col(text).cast("string")))
+    return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.col(text).cast("string")))
 
 
 def decode_tokens(docs: DataFrame, ranks: bytes, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

@@ -22,7 +22,7 @@ from rarescore.llm.tables import held_out, read_corpus
 WINDOW = 96
 UNKNOWN = "und"
 # Windows pushed through the network at once; bounds a task's memory.
-BLOCK = 512
+BLOCK = 128
 # A-Z count as a-z.
 FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -49,12 +49,19 @@ class ByteConvNet:
         self.weights["out_bias"] = np.zeros(classes)
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
-    def _pool(self, batch: np.ndarray, width: int) -> np.ndarray:
-        """Answers of the filters of one width at every place: (windows, places, filters)."""
-        vectors = self.weights["bytes"][batch]
-        places = batch.shape[1] - width + 1
-        spans = np.concatenate([vectors[:, i : i + places] for i in range(width)], axis=2)
-        return spans @ self.weights[f"conv{width}"]
+    def _answers(self, batch: np.ndarray) -> np.ndarray:
+        """Answers of all filters at every place where the widest fits: (windows, places, filters)."""
+        size, widest = self.weights["bytes"].shape[1], max(self.widths)
+        stacked = np.zeros((widest * size, len(self.widths) * self.filters), np.float32)
+        for k, w in enumerate(self.widths):
+            stacked[: w * size, k * self.filters : (k + 1) * self.filters] = self.weights[f"conv{w}"]
+        vectors = self.weights["bytes"][batch].reshape(len(batch), -1)
+        spans = np.lib.stride_tricks.sliding_window_view(vectors, widest * size, axis=1)[:, ::size]
+        answers = np.ascontiguousarray(spans).reshape(-1, widest * size) @ stacked
+        return answers.reshape(len(batch), -1, stacked.shape[1])
+
+    def _biases(self) -> np.ndarray:
+        return np.concatenate([self.weights[f"bias{w}"] for w in self.widths])
 
     def _top(self, pooled: np.ndarray) -> np.ndarray:
         logits = pooled @ self.weights["out"] + self.weights["out_bias"]
@@ -66,14 +73,12 @@ class ByteConvNet:
         out = []
         for start in range(0, len(batch), BLOCK):
             block = batch[start : start + BLOCK]
-            answers = [self._pool(block, w).max(1) + self.weights[f"bias{w}"] for w in self.widths]
-            out.append(self._top(np.maximum(np.concatenate(answers, 1), 0)))
+            out.append(self._top(np.maximum(self._answers(block).max(1) + self._biases(), 0)))
         return np.concatenate(out)
 
     def _gradients(self, batch: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        found = [self._pool(batch, w) for w in self.widths]
-        at = [f.argmax(1) for f in found]
-        answers = np.concatenate([f.max(1) + self.weights[f"bias{w}"] for f, w in zip(found, self.widths)], 1)
+        found = self._answers(batch)
+        at, answers = found.argmax(1), found.max(1) + self._biases()
         pooled = np.maximum(answers, 0)
         error = self._top(pooled)
         error[np.arange(len(batch)), labels] -= 1
@@ -82,8 +87,9 @@ class ByteConvNet:
         back = (error @ self.weights["out"].T) * (answers > 0)
         size = self.weights["bytes"].shape[1]
         for k, w in enumerate(self.widths):
-            part = back[:, k * self.filters : (k + 1) * self.filters]
-            spans = batch[np.arange(len(batch))[:, None, None], at[k][:, :, None] + np.arange(w)]
+            own = slice(k * self.filters, (k + 1) * self.filters)
+            part = back[:, own]
+            spans = batch[np.arange(len(batch))[:, None, None], at[:, own, None] + np.arange(w)]
             vectors = self.weights["bytes"][spans].reshape(len(batch), self.filters, w * size)
             grads[f"conv{w}"] = np.einsum("nf,nfd->df", part, vectors)
             grads[f"bias{w}"] = part.sum(0)
