@@ -146,23 +146,23 @@ def _choose_terms(rows: list, n_clean: int, n_toxic: int) -> tuple[tuple[str, fl
     return tuple(chosen.items())
 
 
-def learn_lexicon(labelled: DataFrame, max_toxic: int = 4000, max_clean: int = 8000, least: int = 6) -> Lexicon:
-    """A lexicon from ``labelled (doc_id, text, toxic)``.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_clean: int = 8000, least: int = 6) -> Lexicon:
+    """A lexicon from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     It is fitted on a bounded sample: the ``max_toxic`` toxic and ``max_clean``
-    clean rows of smallest hash, weighted back to their true shares.  A term
+    clean labels of smallest hash, so that only their texts are read further, weighted back to their true shares.  A term
     needs ``least`` toxic texts and eight times the clean rate; an exception
     needs ``least`` clean texts and no toxic one.  Rows with a null label teach
     nothing, and without both labels every text scores the share of toxic rows.
     """
-    rows = labelled.where("toxic in (0, 1)").withColumn("toxic", F.col("toxic").cast("int"))
+    rows = labels.where("toxic in (0, 1)").withColumn("toxic", F.col("toxic").cast("int"))
     shares = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     picked = [
         rows.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for kind, most in ((0, max_clean), (1, max_toxic))
     ]
     chosen = F.broadcast(picked[0].unionByName(picked[1]).distinct())
-    sample = stored(rows.select("doc_id", "text", "toxic").join(chosen, ["doc_id", "toxic"], "left_semi"), "labelled")
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled")
     counts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return Lexicon((), (), (6.0 if counts.get(1) else -6.0, 0.0, 0.0))
@@ -219,5 +219,5 @@ def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` of every document, learned from labelled rows not held out."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     labels = read_corpus(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    scored = score_toxicity(docs, learn_lexicon(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, learn_lexicon(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

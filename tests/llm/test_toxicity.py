@@ -27,7 +27,8 @@ def test_folding_undoes_disguises():
 
 
 def test_learned_words_their_disguises_and_exceptions(spark):
-    lexicon = toxicity.learn_lexicon(spark.createDataFrame(labelled(), LABELLED))
+    rows = spark.createDataFrame(labelled(), LABELLED)
+    lexicon = toxicity.learn_lexicon(rows, rows)
     assert " snotnose monkey " in lexicon.exceptions
     texts = ["you snotnose", "you Sn0tnоse", "grumblefart, everywhere", "the snotnose monkey", "green river", "", None, "river " * 50_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
@@ -38,7 +39,8 @@ def test_learned_words_their_disguises_and_exceptions(spark):
 
 def test_without_both_labels_nothing_is_learned(spark):
     for rows in ([], [(1, "a text", 0)], [(1, "a text", None)]):
-        lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, LABELLED))
+        table = spark.createDataFrame(rows, LABELLED)
+        lexicon = toxicity.learn_lexicon(table, table)
         scored = toxicity.score_toxicity(spark.createDataFrame([(1, "a text")], "doc_id bigint, text string"), lexicon)
         assert scored.first().predicted == 0
 
