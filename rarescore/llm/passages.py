@@ -35,46 +35,91 @@ HEAVY_SHARE = 20_000
 SEGMENTS_PER_SHARD = 150_000
 # Segments that a task packs together before it sends them off.
 PACKED = 200_000
+# Words that are cut into segments at a time.
+BLOCK = 300_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-class _Codes(dict):
-    """A 64-bit hash of each word, remembered for a while."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = code = xxhash.xxh3_64_intdigest(word)
-        return code
-
-
-def grams(words: list[bytes], codes: _Codes) -> np.ndarray:
-    """A hash of every run of ``GRAM`` words, below 2**63."""
-    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    total = sum(code[i : len(code) - GRAM + 1 + i] * FACTORS[i] for i in range(GRAM))
-    return (total ^ (total >> np.uint64(29))) * FACTORS[0] >> np.uint64(1)
-
-
-def segments(words: list[bytes], codes: _Codes, heavy: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int]]:
-    """``(first window, windows, anchor place, anchor)`` of each segment of a text."""
-    if len(words) < window:
-        return
-    keys = grams(words, codes)
-    if len(heavy):
-        common = heavy[np.minimum(np.searchsorted(heavy, keys), len(heavy) - 1)] == keys
-        keys = keys | (common.astype(np.uint64) << np.uint64(63))
-    views = np.lib.stride_tricks.sliding_window_view(keys, window - GRAM + 1)
-    at = np.concatenate([views[i : i + 65536].argmin(1) for i in range(0, len(views), 65536)]) + np.arange(len(views))
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
-    lengths = np.diff(np.append(starts, len(at)))
-    yield from zip(starts.tolist(), lengths.tolist(), (at[starts] - starts).tolist(), keys[at[starts]].tolist())
+def encoded_words(text: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of a text with one space after each, and where each begins and the last one ends."""
+    edges = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1)
+    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(text)])
+    return words.dictionary_encode(), edges
+
+
+def run_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of words, from differences of one weighted prefix sum over all of them."""
+    inverse = np.uint64(pow(int(FACTORS[0]), -1, 2**64))
+    up, down = (np.cumprod(np.append(np.uint64(1), np.full(len(codes), f, np.uint64))) for f in (FACTORS[0], inverse))
+    sums = np.append(np.uint64(0), np.cumsum(codes * up[:-1]))
+    return ((sums[ends] - sums[begins]) * down[begins]).view(np.int64)
+
+
+class Block:
+    """Whole texts, or parts of very long ones, end to end, with a hash of each word and each triple."""
+
+    def __init__(self, owners: list[int], skipped: list[int], parts: list[list[bytes]]):
+        self.text = b" ".join([w for part in parts for w in part]) + b" "
+        words, self.edges = encoded_words(self.text)
+        known = np.array([xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
+        self.codes = known[words.indices.to_numpy()]
+        lengths = np.array([len(part) for part in parts])
+        self.part = np.repeat(np.arange(len(parts)), lengths)
+        self.owners, self.offsets = np.array(owners, np.int64), np.array(skipped) - np.cumsum(lengths) + lengths
+        total = sum(self.codes[i : len(self.codes) - GRAM + 1 + i] * FACTORS[i] for i in range(GRAM))
+        self.grams = (total ^ (total >> np.uint64(29))) * FACTORS[0] >> np.uint64(1)
+
+    def within(self, size: int) -> np.ndarray:
+        """Where ``size`` words in a row belong to one text."""
+        return np.flatnonzero(self.part[: len(self.part) - size + 1] == self.part[size - 1 :])
+
+    def segments(self, heavy: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the end and the anchor of each segment."""
+        keys = self.grams
+        if len(heavy):
+            low = np.uint64(0xFFFFF)
+            maybe = np.zeros(int(low) + 1, bool)
+            maybe[heavy & low] = True
+            at = np.flatnonzero(maybe[keys & low])
+            at = at[heavy[np.minimum(np.searchsorted(heavy, keys[at]), len(heavy) - 1)] == keys[at]]
+            keys = keys.copy()
+            keys[at] |= np.uint64(1 << 63)
+        # The smallest key of each window and its first place, from spans that double.
+        least, place, span, wanted = keys, np.arange(len(keys)), 1, window - GRAM + 1
+        while span < wanted:
+            step = min(span, wanted - span)
+            later = least[step:] < least[:-step]
+            least = np.where(later, least[step:], least[:-step])
+            place = np.where(later, place[step:], place[:-step])
+            span += step
+        windows = self.within(window)
+        place = place[windows]
+        first = np.append(0, np.flatnonzero(np.diff(place)) + 1)
+        last = np.append(first[1:], len(place)) - 1
+        return windows[first], windows[last] + window, keys[place[first]]
+
+
+def blocks(batch: pa.RecordBatch, window: int) -> Iterator[Block]:
+    """The texts of a batch that have a window.  Parts of a text overlap so that each window is in one of them."""
+    owners, skipped, parts, held = [], [], [], 0
+    for owner, value in zip(batch["id"].to_pylist(), batch["text"]):
+        words = (value.as_py() or b"").split()
+        for at in range(0, len(words) - window + 1, BLOCK):
+            parts.append(words[at : at + BLOCK + window - 1])
+            owners.append(owner)
+            skipped.append(at)
+            held += len(parts[-1])
+            if held >= BLOCK:
+                yield Block(owners, skipped, parts)
+                owners, skipped, parts, held = [], [], [], 0
+    if parts:
+        yield Block(owners, skipped, parts)
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The triples that are frequent in a batch, and under key -1 how many there are in all."""
-    codes = _Codes()
     for batch in batches:
-        found = [grams(w, codes) for t in batch["text"] if len(w := (t.as_py() or "").encode().split()) >= GRAM]
+        found = [block.grams[block.within(GRAM)] for block in blocks(batch, GRAM)]
         keys, counts = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
         often = counts * HEAVY_SHARE > counts.sum()
         columns = np.append(keys[often].astype(np.int64), -1), np.append(counts[often], counts.sum())
@@ -85,13 +130,22 @@ class FmIndex:
     """Backward search over a sequence of small integers, for patterns of up to 16 of them."""
 
     def __init__(self, text: np.ndarray):
-        rank = text.astype(np.int64)
-        for step in (1, 2, 4, 8):
-            pairs = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
-            order = np.argsort(pairs, kind="stable")
-            ordered = pairs[order]
-            rank = np.empty_like(rank)
+        rank, depth = text.astype(np.int64), 1
+        while depth < 16:
+            bits = int(rank.max()).bit_length()
+            taken = min(62 // bits, GRAM + 1)
+            joined = rank
+            for i in range(1, taken):
+                joined = joined << bits | np.roll(rank, -i * depth)
+            order = np.argsort(joined)
+            ordered = joined[order]
+            rank = np.empty_like(joined)
             rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
+            if depth == 1:
+                # Searches start from the interval of this many symbols.
+                self.seed, self.seeds = taken, rank
+                self.bounds = np.append(0, np.cumsum(np.bincount(rank)))
+            depth *= taken
         self.order = order
         self.first = np.append(0, np.cumsum(np.bincount(text)))
         symbols, transformed = np.arange(int(text.max()) + 1), text[order - 1]
@@ -119,11 +173,10 @@ class FmIndex:
         return shift + self._descend(symbol, low), shift + self._descend(symbol, high)
 
 
-def repeated_windows(texts: list[list[bytes]], owners: np.ndarray, window: int) -> list[np.ndarray]:
+def repeated_windows(texts: list[bytes], owners: np.ndarray, window: int) -> list[np.ndarray]:
     """For each window of each segment the smallest owner of a segment that holds it."""
-    numbers: dict[bytes, int] = {}
-    lengths = np.array([len(words) for words in texts])
-    flat = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for words in texts for w in words), np.int64, lengths.sum())
+    lengths = np.array([t.count(b" ") + 1 for t in texts])
+    flat = encoded_words(b" ".join(texts) + b" ")[0].indices.to_numpy() + 1
     starts = np.cumsum(lengths + 1) - lengths - 1
     text = np.zeros(int((lengths + 1).sum()), np.int64)
     inside = np.ones(len(text), bool)
@@ -134,8 +187,9 @@ def repeated_windows(texts: list[list[bytes]], owners: np.ndarray, window: int)
     ends = np.repeat(starts + window - 1 - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
     least = np.repeat(owners, windows)
     alive = np.arange(len(ends))
-    low, high = index.first[text[ends]], index.first[text[ends] + 1]
-    for step in range(1, window):
+    seeds = index.seeds[ends - index.seed + 1]
+    low, high = index.bounds[seeds], index.bounds[seeds + 1]
+    for step in range(index.seed, window):
         again = high - low > 1
         alive, low, high = alive[again], low[again], high[again]
         if not len(alive):
@@ -153,30 +207,23 @@ def repeated_windows(texts: list[list[bytes]], owners: np.ndarray, window: int)
 
 
 def _index_shard(window: int):
-    def index(key: tuple, blocks: pa.Table) -> pa.Table:
+    def index(key: tuple, packs: pa.Table) -> pa.Table:
         """Segments found in several documents: their hash and the smallest document of each window."""
         unpack = zstandard.ZstdDecompressor().decompress
-        owners: dict[bytes, tuple[int, int]] = {}
-        anchors: dict[bytes, int] = {}
-        anchor_of: dict[bytes, bytes] = {}
-        for block in blocks.to_batches():
-            for texts, rest in zip(block["texts"], block["owners"]):
-                numbers = np.frombuffer(unpack(rest.as_py()), np.int64).reshape(3, -1)
-                for text, owner, n, place in zip(unpack(texts.as_py()).split(b"\n"), *numbers.tolist()):
-                    if text in owners:
-                        least, seen = owners[text]
-                        owners[text] = min(least, owner), seen + n
-                    else:
-                        owners[text] = owner, n
-                        anchor_of[text] = anchor = b" ".join(text.split(b" ", place + GRAM)[place : place + GRAM])
-                        anchors[anchor] = anchors.get(anchor, 0) + 1
+        texts = [t for pack in packs["texts"] for t in unpack(pack.as_py()).split(b"\n")]
+        rest = [np.frombuffer(unpack(pack.as_py()), np.int64).reshape(4, -1) for pack in packs["rest"]]
+        hashes, owners, counts, anchors = np.concatenate(rest, 1)
+        order = np.lexsort((owners, hashes))
+        first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+        counts, order = np.add.reduceat(counts[order], first), order[first]
         # A segment alone with its anchor and its document shares no window.
-        chosen = [t for t, (_, n) in owners.items() if n > 1 or anchors[anchor_of[t]] > 1]
-        first = np.array([owners[t][0] for t in chosen], np.int64)
-        found = repeated_windows([t.split(b" ") for t in chosen], first, window) if chosen else []
-        rows = [(t, w) for t, o, w in zip(chosen, first, found) if owners[t][1] > 1 or (w < o).any()]
-        hashes = pa.array([xxhash.xxh3_64_intdigest(t) - 2**63 for t, _ in rows], pa.int64())
-        return pa.table([hashes, pa.array([w for _, w in rows], pa.list_(pa.int64()))], names=["segment", "holders"])
+        _, which, sharing = np.unique(anchors[order], return_inverse=True, return_counts=True)
+        chosen = (counts > 1) | (sharing[which] > 1)
+        counts, order = counts[chosen], order[chosen]
+        least = repeated_windows([texts[i] for i in order.tolist()], owners[order], window) if len(order) else []
+        found = [(h, w) for h, o, n, w in zip(hashes[order].tolist(), owners[order], counts, least) if n > 1 or (w < o).any()]
+        columns = pa.array([h for h, _ in found], pa.int64()), pa.array([w for _, w in found], pa.list_(pa.int64()))
+        return pa.table(columns, names=["segment", "holders"])
 
     return index
 
@@ -191,55 +238,59 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc
     other, and rows sharing an id are one document to each other.
     """
     assert GRAM < window <= 16
-    source = docs.select(known_id(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-    counts = source.select("text").mapInArrow(_frequent, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    source = docs.select(known_id(doc_id).alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
+    counts = source.mapInArrow(_frequent, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "grams")
     total = counts.where("gram = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     often = counts.where((F.col("gram") >= 0) & (F.col("n") * HEAVY_SHARE > total)).collect()
     heavy = np.sort(np.array([r.gram for r in often], np.uint64))
     shards = 1 + total // (SEGMENTS_PER_SHARD * (window - GRAM + 2) // 2)
 
-    def cut(batch: pa.RecordBatch, codes: _Codes) -> Iterator[tuple[int, int, int, int, bytes]]:
-        """``(id, first window, anchor place, anchor, words)`` of every segment."""
-        for owner, value in zip(batch["id"].to_pylist(), batch["text"]):
-            words = (value.as_py() or "").encode().split()
-            joined = b" ".join(words)
-            ends = np.cumsum([len(w) + 1 for w in words]).tolist()
-            for start, n, place, anchor in segments(words, codes, heavy, window):
-                yield owner, start, place, anchor, joined[ends[start - 1] if start else 0 : ends[start + n + window - 2] - 1]
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The segments by shard, each text once with its smallest document."""
-        codes, squeeze = _Codes(), zstandard.ZstdCompressor(1).compress
-        waiting: dict[int, dict[bytes, list[int]]] = {}
-
-        def flush() -> pa.RecordBatch:
-            texts = [squeeze(b"\n".join(found)) for found in waiting.values()]
-            rest = [squeeze(np.array(list(found.values()), np.int64).T.tobytes()) for found in waiting.values()]
-            columns = [pa.array(list(waiting), pa.int64()), pa.array(texts, pa.binary()), pa.array(rest, pa.binary())]
-            waiting.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["shard", "texts", "owners"])
+        squeeze = zstandard.ZstdCompressor(1).compress
+        texts, rest = [], []
+
+        def packed() -> pa.RecordBatch:
+            hashes, owners, anchors = np.concatenate(rest, 1)
+            shard = (anchors.view(np.uint64) % np.uint64(shards)).astype(np.int64)
+            order = np.lexsort((owners, hashes, shard))
+            first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+            counts, order = np.diff(np.append(first, len(order))), order[first]
+            numbers = np.stack([hashes[order], owners[order], counts, anchors[order]])
+            cuts = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0)).tolist()
+            spans = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(order)])]
+            columns = [
+                pa.array(shard[order][cuts]),
+                pa.array([squeeze(b"\n".join([texts[i] for i in order[s].tolist()])) for s in spans], pa.binary()),
+                pa.array([squeeze(numbers[:, s].tobytes()) for s in spans], pa.binary()),
+            ]
+            texts.clear()
+            rest.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["shard", "texts", "rest"])
 
-        held = 0
         for batch in batches:
-            for owner, _, place, anchor, words in cut(batch, codes):
-                own = waiting.setdefault(anchor % shards, {}).setdefault(words, [owner, 0, place])
-                own[0], own[1], held = min(own[0], owner), own[1] + 1, held + 1
-                if held == PACKED:
-                    yield flush()
-                    held = 0
-        yield flush()
+            for block in blocks(batch, window):
+                begins, ends, anchors = block.segments(heavy, window)
+                text, edges = block.text, block.edges
+                texts += [text[a:b] for a, b in zip(edges[begins].tolist(), (edges[ends] - 1).tolist())]
+                rest.append(np.stack([run_hashes(block.codes, begins, ends), block.owners[block.part[begins]], anchors.view(np.int64)]))
+                if len(texts) >= PACKED:
+                    yield packed()
+        if texts:
+            yield packed()
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where each document has which segment."""
-        codes = _Codes()
         for batch in batches:
-            rows = [(o, start, xxhash.xxh3_64_intdigest(words) - 2**63) for o, start, _, _, words in cut(batch, codes)]
-            columns = np.array(rows, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "segment"])
-
-    blocks = source.mapInArrow(pack, "shard bigint, texts binary, owners binary")
-    repeats = blocks.groupBy("shard").applyInArrow(_index_shard(window), "segment bigint, holders array<bigint>")
+            for block in blocks(batch, window):
+                begins, ends, _ = block.segments(heavy, window)
+                part = block.part[begins]
+                columns = block.owners[part], begins + block.offsets[part], run_hashes(block.codes, begins, ends)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "segment"])
+
+    packs = source.mapInArrow(pack, "shard bigint, texts binary, rest binary")
+    repeats = packs.groupBy("shard").applyInArrow(_index_shard(window), "segment bigint, holders array<bigint>")
     repeats = stored(repeats, "repeats")
     places = source.mapInArrow(locate, "id bigint, start bigint, segment bigint").join(repeats, "segment")
     late = F.transform("holders", lambda holder, i: F.when(holder < F.col("id"), F.col("start") + i))
@@ -251,16 +302,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc
         out, n_words, n_removed = [], [], []
         for value, starts in zip(texts, late):
             words = (value.as_py() or "").encode().split()
-            change = np.zeros(len(words) + window + 1, np.int64)
+            n_words.append(len(words))
             if starts.is_valid:
                 at = starts.values.to_numpy()
                 at = at[at <= len(words) - window]
-                np.add.at(change, at, 1)
-                np.add.at(change, at + window, -1)
-            stays = np.cumsum(change)[: len(words)] == 0
-            out.append(b" ".join([w for w, s in zip(words, stays.tolist()) if s]).decode())
-            n_words.append(len(words))
-            n_removed.append(len(words) - int(stays.sum()))
+                change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
+                words = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered]
+            out.append(b" ".join(words).decode())
+            n_removed.append(n_words[-1] - len(words))
         columns = [pa.array(out, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
         return pa.StructArray.from_arrays(columns, names=["text", "n_words", "n_removed"])
 

@@ -37,9 +37,9 @@ def by_hand(rows, window=13):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("share,per_shard,packed", [(20_000, 150_000, 200_000), (50, 20, 100)])
-def test_passages_of_smaller_documents_go(spark, monkeypatch, share, per_shard, packed):
-    for name, value in (("HEAVY_SHARE", share), ("SEGMENTS_PER_SHARD", per_shard), ("PACKED", packed)):
+@pytest.mark.parametrize("share,per_shard,packed,block", [(20_000, 150_000, 200_000, 300_000), (50, 20, 100, 70)])
+def test_passages_of_smaller_documents_go(spark, monkeypatch, share, per_shard, packed, block):
+    for name, value in (("HEAVY_SHARE", share), ("SEGMENTS_PER_SHARD", per_shard), ("PACKED", packed), ("BLOCK", block)):
         monkeypatch.setattr(passages, name, value)
     rows = texts()
     out = passages.drop_repeated_passages(spark.createDataFrame(rows, DOCS).repartition(4))
