@@ -24,6 +24,7 @@ incremental UTF-8 automaton, so characters cut by a chunk border stay whole.
 from __future__ import annotations
 
 import base64
+import gc
 import itertools
 import os
 import re
@@ -295,9 +296,12 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Lives as long as the task: what it remembers is not in the way of later stages.
         encoder = TextEncoder(parse_ranks(ranks))
-        yield from (_encoded(texts, encoder) for texts in batches)
+        for texts in batches:
+            yield _encoded(texts, encoder)
+        # The worker goes on to other tasks: hand back what the encoder remembers.
+        del encoder
+        gc.collect()
 
     return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.col(text).cast("string")))
 

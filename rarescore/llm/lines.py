@@ -31,7 +31,7 @@ from rarescore.llm.tables import known_id, read_corpus, stored
 
 BLANKS = " \t\n\v\f\r"
 HEAVY_SHARE = 1000
-LINES_PER_SHARD = 400_000
+LINES_PER_SHARD = 200_000
 
 
 def _mixed(keys: np.ndarray, salt: int) -> np.ndarray:
