@@ -20,6 +20,7 @@ from rarescore.functions.sampling import (
     poisson_count,
 )
 from rarescore.functions.geometry import (
+    activation_moments,
     euclidean_distances,
     triangle_activations,
 )
@@ -39,6 +40,7 @@ __all__ = [
     "poisson_cdf",
     "keyed_uniform",
     "poisson_count",
+    "activation_moments",
     "euclidean_distances",
     "triangle_activations",
 ]

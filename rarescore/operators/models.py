@@ -56,8 +56,12 @@ def fit_decision_tree(
     max_bins: int = 32,
     min_instances_per_node: int = 1,
     impurity: str = "gini",
+    weight_col: str | None = None,
 ) -> DecisionTreeClassificationModel:
-    """One classification tree with Spark's default size (Gini, depth 5, 32 bins)."""
+    """One classification tree with Spark's default size (Gini, depth 5, 32 bins).
+
+    ``weight_col`` says how often each row counts.
+    """
     dt = DecisionTreeClassifier(
         featuresCol=features_col,
         labelCol=label_col,
@@ -66,6 +70,7 @@ def fit_decision_tree(
         maxBins=max_bins,
         minInstancesPerNode=min_instances_per_node,
         impurity=impurity,
+        weightCol=weight_col,
     )
     return dt.fit(train)
 
@@ -80,13 +85,16 @@ def fit_random_forest(
     max_bins: int = 32,
     impurity: str = "gini",
     feature_subset: str = FOREST_FEATURE_SUBSET,
+    min_instances_per_node: int = 1,
+    weight_col: str | None = None,
 ) -> RandomForestClassificationModel:
     """A random forest: bootstrap sample per tree, random feature subset per split.
 
     Each split draws half of the features by default.  With only ten trees
     the square-root subset that Spark uses by default makes each tree weak:
     on the bank exports it gave held-out AUC 0.63-0.67 against 0.72-0.73 for
-    half the features (two seeds, 48,000 training rows).
+    half the features (two seeds, 48,000 training rows).  ``weight_col`` says
+    how often each row counts.
     """
     rf = RandomForestClassifier(
         featuresCol=features_col,
@@ -98,6 +106,8 @@ def fit_random_forest(
         impurity=impurity,
         bootstrap=True,
         featureSubsetStrategy=feature_subset,
+        minInstancesPerNode=min_instances_per_node,
+        weightCol=weight_col,
     )
     return rf.fit(train)
 

@@ -15,7 +15,7 @@ every copy then gets its own draw keyed by its copy number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.sampling import keyed_uniform, poisson_count
@@ -154,3 +154,61 @@ def undersample(
         return pos.unionByName(sampled)
     sampled = poisson_sample(neg, mean, seed, [spec.id_col], unique_key=unique_key)
     return pos.unionByName(sampled)
+
+
+WEIGHT = "weight"
+DRAWS = "draws"
+
+
+def draw_weights(
+    df: DataFrame, spec: ExportSpec = DEFAULT_SPEC, multiplier: float = 5.0, seed: int | None = None, counts: tuple[int, int] | None = None
+) -> DataFrame:
+    """``(id, positive, weight)`` of the rows that one under-sample of ``df`` holds.
+
+    Only ids and labels are read and shuffled; the features of the drawn rows
+    can be fetched afterwards.  Every positive row weighs 1 and every negative
+    one its number of Poisson(multiplier * P / N) draws.  Rows sharing an id are
+    copies: each copy draws for itself, and all of them weigh the mean, so
+    together they count as often as they were drawn.
+    """
+    seed = spec.seed if seed is None else seed
+    n_pos, n_neg = counts if counts is not None else class_counts(df, spec)
+    require_both_classes(n_pos, n_neg)
+    keys = df.select(spec.id_col, is_positive(spec).alias("positive"))
+    positives = keys.where("positive").distinct().withColumn(WEIGHT, F.lit(1.0))
+    copies = expand_copies(collapse_copies(keys.where(~F.col("positive"))))
+    draws = poisson_count(keyed_uniform(seed, spec.id_col, _COPY), multiplier * n_pos / n_neg)
+    negatives = copies.groupBy(spec.id_col, "positive").agg(F.avg(draws).alias(WEIGHT)).where(F.col(WEIGHT) > 0)
+    return positives.unionByName(negatives)
+
+
+def is_positive(spec: ExportSpec = DEFAULT_SPEC) -> Column:
+    return F.coalesce(F.col(spec.label_col) == spec.positive, F.lit(False))
+
+
+def weighted_undersample(df: DataFrame, drawn: DataFrame, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The rows of ``df`` named by :func:`draw_weights`, with their ``weight``."""
+    return df.withColumn("positive", is_positive(spec)).join(drawn, [spec.id_col, "positive"]).drop("positive")
+
+
+def round_draws(
+    df: DataFrame,
+    rounds: list[int],
+    spec: ExportSpec = DEFAULT_SPEC,
+    multiplier: float = 5.0,
+    seed: int | None = None,
+    counts: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The rows that at least one of ``rounds`` under-samples holds, each once, with its draws.
+
+    ``draws`` is an array with one count for each of ``rounds``: 1 for every positive row, a
+    Poisson(multiplier * P / N) number for a negative one.  Ids must be unique.
+    A narrow projection: nothing is shuffled, and no row is repeated.
+    """
+    seed = spec.seed if seed is None else seed
+    n_pos, n_neg = counts if counts is not None else class_counts(df, spec)
+    require_both_classes(n_pos, n_neg)
+    mean = multiplier * n_pos / n_neg
+    drawn = F.array(*[poisson_count(keyed_uniform(seed, F.lit(r), spec.id_col), mean) for r in rounds])
+    once = F.array_repeat(F.lit(1), len(rounds))
+    return df.withColumn(DRAWS, F.when(is_positive(spec), once).otherwise(drawn)).where(F.array_max(DRAWS) > 0)

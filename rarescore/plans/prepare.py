@@ -81,6 +81,7 @@ class Prepared:
     n_positive: int
     n_negative: int
     path: str | None
+    fit_on: str = "all"
 
 
 def accepted_stack(train: DataFrame, test: DataFrame, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -132,19 +133,21 @@ def prepare_features(
         n_rows = stats[0].n_values if stats and fit_on == "all" else 2 * int(counts["__n_train"])
         write_table(table, path, rows_hint=n_rows)
         table = stacked.sparkSession.read.parquet(path)
-    return Prepared(table, layout, stats, choices, kept, n_pos, n_neg, path)
+    return Prepared(table, layout, stats, choices, kept, n_pos, n_neg, path, fit_on)
 
 
 def train_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col(SPLIT) == TRAIN)
 
 
-def test_rows(prepared: DataFrame, distinct_ids: bool = False, id_col: str = "id") -> DataFrame:
+def test_rows(
+    prepared: DataFrame, distinct_ids: bool = False, id_col: str = "id", features_col: str = FEATURES
+) -> DataFrame:
     rows = prepared.where(F.col(SPLIT) == TEST)
     if distinct_ids:
         # repeated scoring ids are copies of one customer: score each id once
         # (min keeps the choice deterministic if a task is recomputed)
-        rows = rows.groupBy(id_col).agg(F.min(FEATURES).alias(FEATURES))
+        rows = rows.groupBy(id_col).agg(F.min(features_col).alias(features_col))
     return rows
 
 

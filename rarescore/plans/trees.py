@@ -1,11 +1,12 @@
 """Under-sampled decision trees: the two tree workflows.
 
-Both prepare features once, draw every round's under-sample in one narrow
-pass (positives once, negatives a keyed Poisson number of times), write the
-samples as a table partitioned by round, fit one tree per round (several fits
-run at the same time, since a small fit cannot use a large cluster on its
-own), score every scoring row with all rounds' trees in a single scan, and
-write one headerless CSV per round.
+Both prepare features once and draw every round's under-sample in one narrow
+pass (positives once, negatives a keyed Poisson number of times).  A drawn row
+is stored once, however many rounds hold it, with its number of draws in each;
+a round's tree is fitted with those numbers as weights.  Several fits run at the
+same time, since a small fit cannot use a large cluster on its own.  All trees
+score every scoring row in a single scan, and each round gets its own headerless
+CSV.
 
 * :func:`undersampled_trees` works on the pre-processed exports.
 * :func:`deduplicated_trees` first merges training rows with identical
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rarescore.operators.dedupe import deduplicate
 from rarescore.operators.models import LABEL, binary_label, fit_decision_tree
-from rarescore.operators.sampling import ROUND, require_both_classes, undersample
+from rarescore.operators.sampling import DRAWS, ROUND, WEIGHT, require_both_classes, round_draws
 from rarescore.plans.prepare import (
     FEATURES,
     Prepared,
@@ -56,24 +57,15 @@ def draw_round_samples(
     prepared: Prepared,
     path: str,
     multiplier: float,
-    rounds: int,
+    rounds: list[int],
     spec: ExportSpec = DEFAULT_SPEC,
     seed: int | None = None,
 ) -> DataFrame:
-    """All rounds' training samples, written once, partitioned by round."""
-    require_both_classes(prepared.n_positive, prepared.n_negative)
+    """The training rows that any of ``rounds`` holds, written once, with their draws per round."""
+    counts = (prepared.n_positive, prepared.n_negative)
     train = train_rows(prepared.table).select(spec.id_col, spec.label_col, FEATURES)
-    samples = undersample(
-        train,
-        spec,
-        multiplier=multiplier,
-        seed=seed,
-        rounds=rounds,
-        unique_key=True,
-        counts=(prepared.n_positive, prepared.n_negative),
-    )
-    write_table(samples, path, partition_by=[ROUND])
-    return samples.sparkSession.read.parquet(path)
+    write_table(round_draws(train, rounds, spec, multiplier, seed, counts), path, rows_hint=sum(counts))
+    return train.sparkSession.read.parquet(path)
 
 
 def fit_round_trees(
@@ -84,14 +76,19 @@ def fit_round_trees(
     parallelism: int = 8,
     **tree_params,
 ) -> dict[int, object]:
-    """One decision tree per round, fitted on that round's sample partition."""
+    """One decision tree per round; ``samples`` was drawn for the same ``rounds``."""
     seed = spec.seed if seed is None else seed
 
     def fit(r: int):
-        part = samples.where(F.col(ROUND) == r).select(
-            array_to_vector(FEATURES).alias(VECTOR), binary_label(spec.label_col, spec.positive).alias(LABEL)
+        draws = F.col(DRAWS)[rounds.index(r)]
+        part = samples.where(draws > 0).select(
+            array_to_vector(FEATURES).alias(VECTOR),
+            binary_label(spec.label_col, spec.positive).alias(LABEL),
+            draws.cast("double").alias(WEIGHT),
+        )
+        return r, fit_decision_tree(
+            part, features_col=VECTOR, label_col=LABEL, seed=seed, weight_col=WEIGHT, **tree_params
         )
-        return r, fit_decision_tree(part, features_col=VECTOR, label_col=LABEL, seed=seed, **tree_params)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(rounds)))) as pool:
         return dict(pool.map(fit, rounds))
@@ -129,23 +126,25 @@ def run_rounds(
     distinct_test_ids: bool = False,
     resume: bool = False,
     parallelism: int = 8,
+    files_per_round: int = 1,
 ) -> RoundsResult:
     """Sample, fit and score every round not yet written under ``scores_dir``.
 
-    With ``resume=True`` rounds whose folder already exists are left as they
-    are and only the missing rounds are fitted; because the samples are keyed
-    by (seed, round, id), a missing round is drawn exactly as an
-    uninterrupted run would have drawn it.
+    With ``resume=True`` finished rounds are left as they are and only the others
+    are drawn and fitted; because the samples are keyed by (seed, round, id), a
+    missing round is drawn exactly as an uninterrupted run would have drawn it.
     """
     spark = prepared.table.sparkSession
-    done = finished_rounds(spark, scores_dir) if resume else set()
+    done = finished_rounds(spark, scores_dir) if resume else {}
     todo = [r for r in range(rounds) if r not in done]
     written: list[int] = []
     if todo:
-        samples = draw_round_samples(prepared, f"{work_dir}/samples", multiplier, rounds, spec, seed)
+        samples = draw_round_samples(prepared, f"{work_dir}/samples", multiplier, todo, spec, seed)
         models = fit_round_trees(samples, todo, spec, seed, parallelism=parallelism)
         scores = score_with_models(models, test_rows(prepared.table, distinct_test_ids, spec.id_col), spec.id_col)
-        written = write_round_csvs(scores, scores_dir, if_exists="skip" if resume else "error", rounds=todo)
+        written = write_round_csvs(
+            scores, scores_dir, if_exists="skip" if resume else "error", rounds=todo, files_per_round=files_per_round
+        )
     return RoundsResult(prepared, scores_dir, read_round_csvs(spark, scores_dir), written)
 
 
@@ -158,6 +157,7 @@ def undersampled_trees(
     rounds: int = 20,
     seed: int = 42,
     spec: ExportSpec = DEFAULT_SPEC,
+    files_per_round: int = 1,
 ) -> RoundsResult:
     """Score the pre-processed scoring export with ``rounds`` under-sampled trees.
 
@@ -172,7 +172,9 @@ def undersampled_trees(
     stacked = accepted_stack(train, test, spec)
     prepared = prepare_features(stacked, log_layout(features, spec), spec, center=False, path=f"{work_dir}/prepared")
     require_both_classes(prepared.n_positive, prepared.n_negative)
-    return run_rounds(prepared, work_dir, f"{work_dir}/scores", multiplier, rounds, spec, seed)
+    return run_rounds(
+        prepared, work_dir, f"{work_dir}/scores", multiplier, rounds, spec, seed, files_per_round=files_per_round
+    )
 
 
 def merge_training_rows(train: DataFrame, spec: ExportSpec, path: str | None = None) -> DataFrame:
@@ -218,6 +220,7 @@ def deduplicated_trees(
     fit_on: str = "all",
     scores_dir: str | None = None,
     resume: bool = False,
+    files_per_round: int = 1,
 ) -> RoundsResult:
     """Merge duplicate training customers, prepare both exports, score with ``rounds`` trees.
 
@@ -233,10 +236,19 @@ def deduplicated_trees(
     spec = ExportSpec(**{**spec.__dict__, "seed": seed})
     scores_dir = scores_dir or f"{work_dir}/scores"
     if resume:
-        if finished_rounds(spark, scores_dir) >= set(range(rounds)):
+        if finished_rounds(spark, scores_dir).keys() >= set(range(rounds)):
             return RoundsResult(None, scores_dir, read_round_csvs(spark, scores_dir), [])
         work_dir = f"{work_dir}/resumed-{uuid.uuid4().hex[:12]}"
     prepared = prepare_deduplicated(spark, train, test, work_dir, spec, fit_on)
     return run_rounds(
-        prepared, work_dir, scores_dir, multiplier, rounds, spec, seed, distinct_test_ids=True, resume=resume
+        prepared,
+        work_dir,
+        scores_dir,
+        multiplier,
+        rounds,
+        spec,
+        seed,
+        distinct_test_ids=True,
+        resume=resume,
+        files_per_round=files_per_round,
     )

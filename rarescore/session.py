@@ -51,6 +51,17 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def set_aside(spark: SparkSession, folder: str, name: str) -> str:
+    """Move an unfinished folder to a fresh name under ``_stopped`` beside it; returns where it went."""
+    fs, jpath = _fs(spark, folder)
+    target = f"{folder.rsplit('/', 1)[0]}/_stopped/{name}-{uuid.uuid4().hex[:12]}"
+    jtarget = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jpath, jtarget):
+        raise OSError(f"could not set {folder} aside")
+    return target
+
+
 def rename_dir(spark: SparkSession, src: str, dst: str) -> bool:
     """Move a finished folder into place; False when ``dst`` already exists."""
     fs, jsrc = _fs(spark, src)
@@ -63,7 +74,18 @@ def rename_dir(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Write an empty ``_SUCCESS`` file into a folder whose content is complete."""
-    fs, jpath = _fs(spark, f"{folder}/_SUCCESS")
-    fs.create(jpath, True).close()
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    stream.write(bytearray("".join(f"{line}\n" for line in lines).encode()))
+    stream.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text.splitlines()

@@ -13,7 +13,7 @@ from rarescore.sources.sinks import (
     write_round_csvs,
     read_round_csvs,
     finished_rounds,
-    write_single_csv,
+    write_sorted_csv,
 )
 
 __all__ = [
@@ -27,5 +27,5 @@ __all__ = [
     "write_round_csvs",
     "read_round_csvs",
     "finished_rounds",
-    "write_single_csv",
+    "write_sorted_csv",
 ]

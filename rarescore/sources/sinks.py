@@ -1,23 +1,20 @@
 """Writing tables and per-round score files.
 
-Round scores go to one folder per round, ``<out>/round=<r>``, each holding a
-single headerless CSV file sorted by id.  All rounds are written by one Spark
-job into a fresh staging folder, and each finished round folder is then moved
-into place and marked complete by a file written last, as a rename is not
-atomic on every store.  This makes a stopped run resumable: marked round
-folders are finished and are never written again.
+Round scores go to one folder per round, ``<out>/round=<r>``, holding one or
+more headerless CSV files.  Files are sorted by id, and each covers its own
+range of ids, so the files of a round read in order of their names are sorted
+throughout.  One Spark job writes all rounds; then every round gets a manifest
+that names its files.  Only a round with a manifest is finished, so a run can
+stop anywhere: what it left half-written is set aside when the round is
+written again, and finished rounds are never touched.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from rarescore.session import list_dir, mark_complete, path_exists, rename_dir
 
+from rarescore.session import list_dir, path_exists, read_lines, set_aside, write_lines
 
 # Smallest file a row cap may produce, in rows.
 MIN_ROWS_PER_FILE = 10_000
@@ -50,20 +47,34 @@ def write_table(
     writer.parquet(path)
 
 
-def finished_rounds(spark: SparkSession, out: str) -> set[int]:
-    """Rounds under ``out`` whose folder carries the marker written last."""
-    done = set()
+# Names a round's files, one per line, and ends with a line that says it is whole.
+MANIFEST, WHOLE = "_files", "complete"
+
+
+def finished_rounds(spark: SparkSession, out: str) -> dict[int, list[str]]:
+    """The finished rounds under ``out`` and the names of their files, in order."""
+    done = {}
     for name in list_dir(spark, out):
-        if name.startswith("round="):
-            try:
-                number = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if path_exists(spark, f"{out}/{name}/_SUCCESS"):
-                done.add(number)
+        number = name.removeprefix("round=")
+        if number != name and number.isdigit() and path_exists(spark, f"{out}/{name}/{MANIFEST}"):
+            *files, last = read_lines(spark, f"{out}/{name}/{MANIFEST}") or [""]
+            if last == WHOLE:
+                done[int(number)] = files
     return done
 
 
+def _file_number(scores: DataFrame, round_col: str, id_col: str, files: int) -> Column:
+    """Which of its round's ``files`` files a row belongs to: ranges of ids with about equally many rows."""
+    if files == 1:
+        return F.lit(0)
+    shares = [i / files for i in range(1, files)]
+    bounds = scores.groupBy(round_col).agg(F.percentile_approx(id_col, shares, 10_000).alias("b")).collect()
+    if not bounds:
+        return F.lit(0)
+    by_round = F.create_map(*[x for row in bounds for x in (F.lit(row[0]), F.array(*map(F.lit, row["b"])))])
+    return F.size(F.filter(by_round[F.col(round_col)], lambda bound: F.col(id_col) > bound))
+
+
 def write_round_csvs(
     scores: DataFrame,
     out: str,
@@ -72,70 +83,65 @@ def write_round_csvs(
     value_col: str = "probability",
     if_exists: str = "error",
     rounds: list[int] | None = None,
+    files_per_round: int = 1,
 ) -> list[int]:
-    """Write one headerless ``id,probability`` CSV per round, sorted by id.
-
-    ``if_exists="error"`` fails before writing anything when a round folder
-    already exists; ``"skip"`` leaves existing rounds untouched and writes
-    only the missing ones.  ``rounds`` names the rounds present in
-    ``scores`` when the caller knows them (otherwise they are looked up,
-    which evaluates ``scores`` once more).  Returns the rounds written.
+    """Write each round's scores as headerless ``id,probability`` CSV files, sorted by id.
+
+    A round has at most ``files_per_round`` files, each written by a task of its
+    own.  ``if_exists="error"`` fails before writing anything when a round
+    folder already exists; ``"skip"`` leaves finished rounds untouched and
+    writes only the others.  ``rounds`` names the rounds present in ``scores``
+    when the caller knows them (otherwise they are looked up, which evaluates
+    ``scores`` once more).  Returns the rounds written.
     """
     spark = scores.sparkSession
     if rounds is None:
         rounds = [r[0] for r in scores.select(round_col).distinct().collect()]
-    wanted = sorted(rounds)
     done = finished_rounds(spark, out)
-    clash = [r for r in wanted if r in done]
-    if clash and if_exists == "error":
-        raise FileExistsError(f"round folders already exist under {out}: {clash}")
-    todo = [r for r in wanted if r not in done]
+    started = set(list_dir(spark, out)) & {f"round={r}" for r in rounds}
+    if started and if_exists == "error":
+        raise FileExistsError(f"round folders already exist under {out}: {sorted(started)}")
+    todo = sorted(r for r in rounds if r not in done)
     if not todo:
         return []
-    staging = f"{out}/_staging/{uuid.uuid4().hex}"
+    for name in sorted(started & {f"round={r}" for r in todo}):
+        set_aside(spark, f"{out}/{name}", name)
+    wanted = scores.where(F.col(round_col).isin(todo)).select(round_col, id_col, value_col)
+    place = F.array_position(F.array(*map(F.lit, todo)), F.col(round_col)) - 1
+    task = place * files_per_round + _file_number(wanted, round_col, id_col, files_per_round)
     (
-        scores.where(F.col(round_col).isin(todo))
-        .select(round_col, id_col, value_col)
-        .repartition(len(todo), round_col)
+        wanted.repartitionById(len(todo) * files_per_round, task.cast("int"))
         .sortWithinPartitions(round_col, id_col)
-        .write.mode("errorifexists")
+        .write.mode("append")
         .partitionBy(round_col)
-        .csv(staging, header=False)
+        .csv(out, header=False)
     )
     for r in todo:
-        src = f"{staging}/{round_col}={r}"
-        if not path_exists(spark, src):
-            # a round with no scored rows still gets its (empty) folder
-            spark.createDataFrame([], f"{id_col} bigint, {value_col} double").coalesce(1).write.csv(
-                src, header=False
-            )
-        if not rename_dir(spark, src, f"{out}/round={r}"):
-            raise FileExistsError(f"the folder of round {r} under {out} exists but is not complete")
-        mark_complete(spark, f"{out}/round={r}")
+        folder = f"{out}/round={r}"
+        files = sorted(name for name in list_dir(spark, folder) if name.startswith("part-"))
+        write_lines(spark, f"{folder}/{MANIFEST}", [*files, WHOLE])
     return todo
 
 
 def read_round_csvs(spark: SparkSession, out: str, with_line: bool = False) -> DataFrame:
-    """Read the round folders back as ``(round, id, probability[, line])``.
+    """Read the finished rounds back as ``(round, id, probability[, file, line])``.
 
-    ``line`` is the 1-based line number of a row within its round's file.  It
-    is rebuilt from the file itself: rows of one file split keep their order
-    and consecutive generated ids, and the splits of a file are placed by
-    their byte offset, so no round has to be sorted inside one task.
+    ``file`` numbers the files of a round from 0, by name, and ``line`` is the
+    1-based line number of a row within its file.  It is rebuilt from the file
+    itself: rows of one file split keep their order and consecutive generated
+    ids, and the splits of a file are placed by their byte offset, so no round
+    has to be sorted inside one task.
     """
-    schema = T.StructType(
-        [T.StructField("id", T.LongType()), T.StructField("probability", T.DoubleType())]
-    )
-    folders = [f"{out}/round={r}" for r in sorted(finished_rounds(spark, out))]
-    if not folders:
-        cols = "round int, id bigint, probability double" + (", line bigint" if with_line else "")
+    done = finished_rounds(spark, out)
+    paths = [f"{out}/round={r}/{name}" for r in sorted(done) for name in done[r]]
+    if not paths:
+        cols = "round int, id bigint, probability double" + (", file int, line bigint" if with_line else "")
         return spark.createDataFrame([], cols)
     df = (
-        spark.read.schema(schema)
+        spark.read.schema("id bigint, probability double, round int")
         .option("header", "false")
         .option("basePath", out)
-        .csv(folders)
-        .withColumn("round", F.col("round").cast("int"))
+        .csv(paths)
     )
     if not with_line:
         return df.select("round", "id", "probability")
@@ -150,21 +156,24 @@ def read_round_csvs(spark: SparkSession, out: str, with_line: bool = False) -> D
     splits = df.groupBy("round", "__file", "__start").agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
-    w = Window.partitionBy("round").orderBy("__file", "__start").rowsBetween(
-        Window.unboundedPreceding, -1
+    earlier = Window.partitionBy("__file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "__file",
+        "__start",
+        (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift"),
+        (F.dense_rank().over(Window.partitionBy("round").orderBy("__file")) - 1).alias("file"),
     )
-    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    return (
-        df.join(F.broadcast(splits.drop("round", "__n")), ["__file", "__start"])
-        .withColumn("line", (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("bigint"))
-        .select("round", "id", "probability", "line")
+    return df.join(splits, ["__file", "__start"]).select(
+        "round", "id", "probability", "file", (F.col("__pos") + F.col("__shift")).cast("bigint").alias("line")
     )
 
 
-def write_single_csv(df: DataFrame, path: str, sort_col: str = "id") -> None:
-    """Write ``df`` as one headerless CSV file sorted by ``sort_col``; fail if ``path`` exists.
+def write_sorted_csv(df: DataFrame, path: str, sort_col: str = "id", files: int = 1) -> None:
+    """Write ``df`` as headerless CSV sorted by ``sort_col``; fail if ``path`` exists.
 
-    The sort runs after the shuffle to one partition, so the file order is
-    guaranteed (sorting first and then repartitioning would not keep it).
+    With more than one file, each covers its own range of values, in order of
+    the file names.  The sort runs after the last shuffle, so the order within
+    a file is guaranteed (sorting first and then repartitioning would not keep it).
     """
-    df.repartition(1).sortWithinPartitions(sort_col).write.mode("errorifexists").csv(path, header=False)
+    ranged = df.repartition(1) if files == 1 else df.repartitionByRange(files, sort_col)
+    ranged.sortWithinPartitions(sort_col).write.mode("errorifexists").csv(path, header=False)

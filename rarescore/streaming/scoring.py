@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rarescore.operators.models import LABEL, array_features, binary_label, fit_decision_tree, positive_probability
+from rarescore.operators.models import array_features, positive_probability
 from rarescore.operators.quality import REASON, accepted_rows, tag_bad_rows
-from rarescore.operators.sampling import require_both_classes, undersample
+from rarescore.operators.sampling import require_both_classes
 from rarescore.operators.scaling import scaled
 from rarescore.operators.selection import FeatureStat
 from rarescore.operators.tables import SPLIT, TRAIN
-from rarescore.plans.prepare import FEATURES, Layout, prepare_features, repaired_layout, train_rows
-from rarescore.plans.trees import merge_training_rows
+from rarescore.plans.prepare import Layout, prepare_features, repaired_layout
+from rarescore.plans.trees import draw_round_samples, fit_round_trees, merge_training_rows
 from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
 
@@ -60,15 +60,8 @@ def prepare_scoring_model(
     layout = repaired_layout(features, spec)
     prepared = prepare_features(stacked, layout, spec, center=False, fit_on="train", path=f"{work_dir}/prepared")
     require_both_classes(prepared.n_positive, prepared.n_negative)
-    sample = undersample(
-        train_rows(prepared.table).select(spec.id_col, spec.label_col, FEATURES),
-        spec,
-        multiplier=multiplier,
-        seed=seed,
-        unique_key=True,
-        counts=(prepared.n_positive, prepared.n_negative),
-    ).select(array_features(FEATURES).alias("__vec"), binary_label(spec.label_col, spec.positive).alias(LABEL))
-    model = fit_decision_tree(sample, features_col="__vec", label_col=LABEL, seed=seed)
+    samples = draw_round_samples(prepared, f"{work_dir}/sample", multiplier, [0], spec, seed)
+    model = fit_round_trees(samples, [0], spec, seed)[0]
     if model.numClasses < 2:
         raise ValueError("the tree saw a single class")
     return ScoringModel(features, layout, {s.feature: s for s in prepared.stats}, prepared.kept, model)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rarescore.functions.columns import is_negative_zero, log_amount, numeric_equal, replace_sentinel, zero_count
-from rarescore.functions.geometry import euclidean_distances, triangle_activations
+from rarescore.functions.geometry import activation_moments, euclidean_distances, triangle_activations
 from rarescore.functions.sampling import keyed_uniform, poisson_cdf, poisson_count
 
 
@@ -76,3 +76,19 @@ def test_fixed_small_codebook(spark):
     rows = df.select(euclidean_distances("p", cents).alias("d"), triangle_activations("p", cents).alias("t")).collect()
     assert [list(r.d) for r in rows] == [[0, 5, 10], [5, 0, 5], [10, 5, 0]]
     assert np.allclose(rows[1].t, [0, 10 / 3, 0]) and np.allclose(rows[0].t, [5, 0, 0])
+
+
+def test_activation_moments_match_the_encoded_rows(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(400, 3)) * [1, 2, 3]
+    cents = [*points[:6].tolist(), [1e6, 0.0, 0.0]]
+    rows = [([float(v) for v in p],) for p in points] + [(None,), ([1.0, None, 2.0],), ([1.0],)]
+    df = spark.createDataFrame(rows, "p array<double>").repartition(5)
+    means, stds = activation_moments(df, "p", cents)
+    plain = np.array([r[0] for r in df.select(triangle_activations("p", cents)).collect() if r[0]])
+    assert len(plain) == 400
+    assert np.allclose(means, plain.mean(axis=0)) and np.allclose(stds, plain.std(axis=0, ddof=1))
+    scaled = np.array([r[0] for r in df.select(triangle_activations("p", cents, means, stds)).collect() if r[0]])
+    assert np.allclose(scaled.mean(axis=0), 0, atol=1e-9) and np.allclose(scaled[:, :6].std(axis=0, ddof=1), 1)
+    # no row is closer than average to the far centroid, so that activation never varies
+    assert (scaled[:, 6] == 0).all()

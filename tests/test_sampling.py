@@ -2,7 +2,14 @@ import math
 
 from pyspark.sql import functions as F
 
-from rarescore.operators.sampling import class_balance, poisson_sample, undersample
+from rarescore.operators.sampling import (
+    class_balance,
+    draw_weights,
+    poisson_sample,
+    round_draws,
+    undersample,
+    weighted_undersample,
+)
 from rarescore.spec import ExportSpec
 
 SPEC = ExportSpec(id_col="id", label_col="label")
@@ -84,3 +91,27 @@ def test_large_groups_of_copies_expand_exactly_in_chunks(spark):
     out = expand_copies(collapse_copies(many), chunk=4)
     got = sorted((r["k"], r["__copy"]) for r in out.collect())
     assert got == sorted([(0, i) for i in range(1, 22)] + [(1, i) for i in range(1, 15)])
+
+
+def test_round_draws_equal_the_rows_of_each_round(spark):
+    df = _table(spark, 4000)
+    copied = undersample(df, SPEC, multiplier=5, seed=42, rounds=6, unique_key=True).groupBy("round", "id").count()
+    drawn = round_draws(df.repartition(5), [1, 4], SPEC, multiplier=5, seed=42)
+    assert drawn.count() == drawn.select("id").distinct().count()
+    for place, number in enumerate((1, 4)):
+        want = {r["id"]: r["count"] for r in copied.where(F.col("round") == number).collect()}
+        got = {r["id"]: r["draws"][place] for r in drawn.collect() if r["draws"][place]}
+        assert got == want
+
+
+def test_drawn_weights_count_copies_and_ignore_partitioning(spark):
+    df = _table(spark, 6000)
+    df = df.unionByName(df.where("id % 3 = 0"))
+    drawn = draw_weights(df, SPEC, multiplier=5, seed=7)
+    rows = weighted_undersample(df, drawn, SPEC)
+    pos = df.where("label = 1").count()
+    assert rows.where("label = 1").agg(F.sum("weight")).first()[0] == pos
+    n = rows.where("label = 0").agg(F.sum("weight")).first()[0]
+    assert abs(n - 5 * pos) <= 5 * math.sqrt(5 * pos) + 1 and math.isclose(n, round(n))
+    again = draw_weights(df.repartition(7).orderBy(F.desc("id")), SPEC, multiplier=5, seed=7)
+    assert sorted(again.collect()) == sorted(drawn.collect())

@@ -4,9 +4,19 @@ from pyspark.sql import functions as F
 
 from rarescore.jobs._io import prep_exports, raw_exports
 from rarescore.operators.evaluation import auc_by_group, average_rounds
-from rarescore.plans.codebook import codebook_forest
+from rarescore.operators.codebook import fit_codebook
+from rarescore.plans.codebook import (
+    CODEBOOK_FOREST,
+    PCA_COL,
+    codebook_forest,
+    forest_scores,
+    learned_features,
+    principal_components,
+    standardized_inputs,
+)
 from rarescore.plans.trees import deduplicated_trees, undersampled_trees
 from rarescore.sources.exports import read_table
+from rarescore.spec import DEFAULT_SPEC
 
 
 def test_undersampled_trees_scores_every_accepted_row_each_round(spark, sf0001, scratch):
@@ -60,6 +70,20 @@ def test_codebook_forest_beats_chance_with_default_codebook(spark, sf001, scratc
     assert all(a > 0.55 for a in aucs.values()), aucs
 
 
+def test_codebook_forest_beats_chance_whatever_the_seed(spark, sf001, scratch):
+    train, test = raw_exports(spark, sf001)
+    prepared = standardized_inputs(train, test, scratch)
+    counts = (prepared.n_positive, prepared.n_negative)
+    projection = principal_components(prepared, 8, f"{scratch}/projected")
+    for seed in (1, 2, 3, 4):
+        encoded = learned_features(projection, fit_codebook(projection.table, PCA_COL, k=300, seed=seed))
+        _, scores = forest_scores(
+            projection.table, DEFAULT_SPEC, 5.0, 10, seed, counts, PCA_COL, encoded, **CODEBOOK_FOREST
+        )
+        aucs = _held_out_auc(spark, sf001, scores)
+        assert all(a > 0.55 for a in aucs.values()), (seed, aucs)
+
+
 def test_forest_on_standardized_inputs(spark, sf001):
     from rarescore.jobs.codebook import standardized_forest_scores
 
