@@ -10,11 +10,9 @@ from rarescore.jobs._io import prep_exports, prep_stack, raw_exports, raw_stack
 from rarescore.operators.profiling import approx_quantiles, feature_auc, feature_drift
 from rarescore.operators.scaling import scaled
 from rarescore.operators.selection import (
-    equal_column_pairs,
     feature_stats,
     select_by_variance,
     select_exact,
-    variance_table,
 )
 from rarescore.operators.tables import SPLIT
 from rarescore.plans.prepare import accepted_stack, log_layout, long_features, prepare_features, repaired_layout
@@ -189,8 +187,8 @@ SELECT 'test', id, NULL::INTEGER FROM bank_test
 
 def raw_feature_variances(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(position, feature, n_values, variance)`` over both raw exports."""
-    stacked = raw_stack(spark, data_dir)
-    return variance_table(stacked, DEFAULT_SPEC.features(raw_exports(spark, data_dir)[0]))
+    rows = [(s.position, s.feature, s.n_values, s.variance) for s in _raw_stats(spark, data_dir)]
+    return spark.createDataFrame(rows, "position int, feature string, n_values bigint, variance double")
 
 
 def _choices_frame(spark: SparkSession, choices, with_variance: bool = True, with_dup: bool = True) -> DataFrame:
@@ -210,31 +208,27 @@ def _choices_frame(spark: SparkSession, choices, with_variance: bool = True, wit
     return spark.createDataFrame(rows, schema)
 
 
-def _raw_stats(spark: SparkSession, data_dir: str):
+def _raw_stats(spark: SparkSession, data_dir: str, fingerprints: bool = False):
     train, _ = raw_exports(spark, data_dir)
-    stacked = raw_stack(spark, data_dir)
-    features = DEFAULT_SPEC.features(train)
-    return stacked, feature_stats(stacked, features)
+    return feature_stats(raw_stack(spark, data_dir), DEFAULT_SPEC.features(train), fingerprints=fingerprints)
 
 
 def constant_feature_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(position, feature, variance, kept)``: a feature is kept only when its variance is above 0."""
-    _, stats = _raw_stats(spark, data_dir)
+    stats = _raw_stats(spark, data_dir)
     rows = [(s.position, s.feature, s.variance, bool(s.variance is not None and s.variance > 0)) for s in stats]
     return spark.createDataFrame(rows, "position int, feature string, variance double, kept boolean")
 
 
 def variance_duplicate_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(position, feature, variance, kept, duplicate_of)``: constant and equal-variance features dropped."""
-    _, stats = _raw_stats(spark, data_dir)
+    stats = _raw_stats(spark, data_dir)
     return _choices_frame(spark, select_by_variance(stats))
 
 
 def exact_duplicate_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(position, feature, kept, duplicate_of)``: constant features and exact copies of earlier kept ones dropped."""
-    stacked, stats = _raw_stats(spark, data_dir)
-    pairs = equal_column_pairs(stacked, stats)
-    return _choices_frame(spark, select_exact(stats, pairs), with_variance=False)
+    return _choices_frame(spark, select_exact(_raw_stats(spark, data_dir, fingerprints=True)), with_variance=False)
 
 
 def derived_feature_choices(spark: SparkSession, data_dir: str) -> DataFrame:

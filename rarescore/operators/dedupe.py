@@ -10,9 +10,12 @@ than a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarescore.functions.columns import fractional, is_negative_zero
 from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
 
@@ -71,26 +74,40 @@ def deduplicate(
     """One representative row per feature profile, carrying the resolved label.
 
     The representative is the group's smallest-id row and keeps its own
-    feature values exactly (a stored -0.0 stays -0.0).  Its label is the
-    group's majority vote, ties positive.  Output: id, label, the features in
-    export order, then ``n_rows`` and ``n_positive`` when ``keep_counts``.
-    One shuffle, no join back to the input.
+    feature values exactly.  Rows of a group differ only in the signs of their
+    zeros, so each row carries its id and those signs beside the grouping
+    columns, and every feature is shuffled once.  The label is the group's
+    majority vote, ties positive.  Output: id, label, the features in export
+    order, then ``n_rows`` and ``n_positive`` when ``keep_counts``.
     """
     features = features or spec.features(df)
     label_type = df.schema[spec.label_col].dataType
-    rep = F.min(F.struct(F.col(spec.id_col).alias("__id"), *[F.col(f) for f in features]))
+    signs = _zero_signs(df, features)
     groups = df.groupBy(*features).agg(
-        rep.alias("__rep"),
+        F.min(spec.id_col).alias("__id"),
+        *[F.min_by(bits, spec.id_col).alias(f"__signs{i}") for i, (bits, _) in enumerate(signs)],
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(_positive(spec)).cast("bigint").alias("n_positive"),
     )
-    negative = 0
-    label = F.when(2 * F.col("n_positive") >= F.col("n_rows"), F.lit(spec.positive)).otherwise(F.lit(negative))
+    stored = {}
+    for i, (_, names) in enumerate(signs):
+        for place, name in enumerate(names):
+            negative = F.col(f"__signs{i}").bitwiseAND(1 << place) != 0
+            stored[name] = F.when(negative, F.lit(-0.0)).otherwise(F.col(name)).cast(df.schema[name].dataType).alias(name)
+    label = F.when(2 * F.col("n_positive") >= F.col("n_rows"), F.lit(spec.positive)).otherwise(F.lit(0))
     cols = [
-        F.col("__rep.__id").alias(spec.id_col),
+        F.col("__id").alias(spec.id_col),
         label.cast(label_type).alias(spec.label_col),
-        *[F.col(f"__rep.{f}").alias(f) for f in features],
+        *[stored.get(f, F.col(f)) for f in features],
     ]
     if keep_counts:
         cols += [F.col("n_rows"), F.col("n_positive")]
     return groups.select(*cols)
+
+
+def _zero_signs(df: DataFrame, features: list[str]) -> list[tuple[Column, list[str]]]:
+    """Which features of a row are stored as -0.0: one number with a bit each for up to 60 features."""
+    names = fractional(df, features)
+    parts = [names[i : i + 60] for i in range(0, len(names), 60)]
+    bit = lambda name, place: F.when(is_negative_zero(name), F.lit(1 << place)).otherwise(F.lit(0)).cast("bigint")
+    return [(reduce(Column.bitwiseOR, [bit(n, i) for i, n in enumerate(part)]), part) for part in parts]

@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.functions.columns import clean_value, numeric_equal
+from rarescore.functions.columns import clean_value
 
 REL_TOL = 1e-12
 
@@ -30,6 +30,7 @@ class FeatureStat:
     n_values: int
     mean: float | None
     variance: float | None
+    fingerprint: tuple[int, int] | None = None
 
     @property
     def std(self) -> float | None:
@@ -38,21 +39,27 @@ class FeatureStat:
         return max(self.variance, 0.0) ** 0.5
 
 
-def exact_variance(v: Column) -> Column:
-    """Sample variance; exactly 0 for a constant, where merged partial results leave a rounding remainder."""
-    return F.when(F.min(v) == F.max(v), F.lit(0.0)).otherwise(F.var_samp(v))
+def _long_stats(df: DataFrame, cols: list[Column], fingerprints: bool) -> dict[int, dict]:
+    """Count, mean and variance per position of ``cols``, from one row per value.
 
-
-def _stat_aggs(features: list[str | Column]) -> list[Column]:
-    aggs = []
-    for i, f in enumerate(features):
-        v = clean_value(f)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"m{i}"),
-            exact_variance(v).alias(f"v{i}"),
-        ]
-    return aggs
+    However many columns there are, the aggregate has the same few buffers, so
+    it stays generated code.  A fingerprint combines each value with a number
+    that only its row has; the order of rows does not enter, and two columns
+    share theirs when they hold the same value in every row.
+    """
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.array(*[c.cast("double") for c in cols]).alias("v"))
+    long = rows.select("row", F.posexplode("v").alias("position", "value"))
+    v = clean_value("value")
+    aggs = [
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        # Exactly 0 for a constant, where merged partial results leave a rounding remainder.
+        F.when(F.min(v) == F.max(v), F.lit(0.0)).otherwise(F.var_samp(v)).alias("variance"),
+    ]
+    if fingerprints:
+        same = F.col("value") + F.lit(0.0)  # -0.0 becomes 0.0
+        aggs += [F.bit_xor(F.xxhash64("row", same)).alias("first"), F.bit_xor(F.xxhash64(same, "row")).alias("second")]
+    return {row["position"]: row.asDict() for row in long.groupBy("position").agg(*aggs).collect()}
 
 
 def feature_stats(
@@ -61,13 +68,14 @@ def feature_stats(
     exprs: dict[str, Column] | None = None,
     extra: dict[str, Column] | None = None,
     clean: bool = False,
+    fingerprints: bool = False,
 ):
     """Count, mean and sample variance of each feature over its non-null, non-NaN values.
 
     ``exprs`` maps a feature name to the expression that computes it, for
     derived features not yet materialised.  ``extra`` adds other aggregates
     to the same pass; when given, their values are returned as a second
-    result.  One job, one row back.
+    result.  ``fingerprints`` lets :func:`select_exact` find equal features.
 
     ``clean=True`` promises that no value is null or NaN (rows that passed
     quarantine).  The statistics then come from a single vector
@@ -97,31 +105,18 @@ def feature_stats(
             for i, f in enumerate(features)
         ]
     else:
-        row = df.agg(*_stat_aggs(cols), *more).first()
+        found = _long_stats(df, cols, fingerprints) if features else {}
+        row = df.agg(*more).first() if more else {}
         out = []
         for i, f in enumerate(features):
-            n = int(row[f"n{i}"])
-            var = row[f"v{i}"] if n >= 2 else None
-            out.append(FeatureStat(i + 1, f, n, row[f"m{i}"], var))
+            s = found.get(i, {"n": 0, "mean": None, "variance": None})
+            mark = (s["first"], s["second"]) if "first" in s else None
+            out.append(FeatureStat(i + 1, f, s["n"], s["mean"], s["variance"] if s["n"] >= 2 else None, mark))
     if extra is None:
         return out
     return out, {name: row[name] for name in extra}
 
 
-def variance_table(df: DataFrame, features: list[str]) -> DataFrame:
-    """``(position, feature, n_values, variance)`` as a lazy DataFrame (one aggregate)."""
-    wide = df.agg(*_stat_aggs(features))
-    parts = ", ".join(f"{i + 1}, '{f}', n{i}, v{i}" for i, f in enumerate(features))
-    return wide.selectExpr(
-        f"stack({len(features)}, {parts}) as (position, feature, n_values, variance)"
-    ).select(
-        F.col("position").cast("int"),
-        "feature",
-        F.col("n_values").cast("bigint"),
-        F.when(F.col("n_values") >= 2, F.col("variance")).alias("variance"),
-    )
-
-
 def _same(v: float, w: float, rel_tol: float) -> bool:
     return abs(v - w) <= rel_tol * max(abs(v), abs(w))
 
@@ -160,41 +155,21 @@ def select_by_variance(
     return out
 
 
-def equal_column_pairs(
-    df: DataFrame, stats: list[FeatureStat], rel_tol: float = REL_TOL
-) -> set[tuple[str, str]]:
-    """Pairs of varying features that hold the same value in every row.
+def select_exact(stats: list[FeatureStat]) -> list[Choice]:
+    """Scan features in order; keep one when it varies and equals no earlier kept feature.
 
-    Equal columns have equal variance, so only pairs with equal variance are
-    candidates; all candidates are confirmed in one aggregate pass with a
-    null-safe numeric comparison (null = null, NaN = NaN, -0.0 = 0.0).
+    Features are equal when they hold the same number in every row, with
+    null = null, NaN = NaN and -0.0 = 0.0.  They meet by their 128-bit
+    fingerprints (see :func:`feature_stats`), never pair by pair.
     """
-    varying = [s for s in stats if s.variance is not None and s.variance > 0]
-    pairs = []
-    for j, b in enumerate(varying):
-        for a in varying[:j]:
-            if _same(a.variance, b.variance, rel_tol):
-                pairs.append((a.feature, b.feature))
-    if not pairs:
-        return set()
-    row = df.agg(
-        *[F.bool_and(numeric_equal(a, b)).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
-    ).first()
-    return {p for i, p in enumerate(pairs) if row[f"p{i}"]}
-
-
-def select_exact(stats: list[FeatureStat], equal_pairs: set[tuple[str, str]]) -> list[Choice]:
-    """Scan features in order; keep one when it varies and equals no earlier kept feature."""
-    kept: list[str] = []
+    kept: dict[tuple[int, int], str] = {}
     out = []
     for s in stats:
         if s.variance is None or not s.variance > 0:
             out.append(Choice(s, False, None))
             continue
-        dup = next((k for k in kept if (k, s.feature) in equal_pairs), None)
-        if dup is None:
-            kept.append(s.feature)
-        out.append(Choice(s, dup is None, dup))
+        twin = kept.setdefault(s.fingerprint, s.feature)
+        out.append(Choice(s, twin == s.feature, None if twin == s.feature else twin))
     return out
 
 

@@ -19,29 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rarescore.operators.dedupe import deduplicate
 from rarescore.session import path_exists, rename_dir
 from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
 
-def merged_groups(rows: DataFrame, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per feature profile: the smallest-id row, voted label, size and positives."""
-    features = spec.features(rows)
-    label_type = rows.schema[spec.label_col].dataType
-    rep = F.min(F.struct(F.col(spec.id_col).alias("__id"), *[F.col(f) for f in features]))
-    pos = F.when(F.col(spec.label_col) == spec.positive, 1).otherwise(0)
-    groups = rows.groupBy(*features).agg(
-        rep.alias("__rep"), F.count(F.lit(1)).alias("n_rows"), F.sum(pos).cast("bigint").alias("n_positive")
-    )
-    label = F.when(2 * F.col("n_positive") >= F.col("n_rows"), F.lit(spec.positive)).otherwise(F.lit(0))
-    return groups.select(
-        F.col("__rep.__id").alias(spec.id_col),
-        label.cast(label_type).alias(spec.label_col),
-        *[F.col(f"__rep.{f}").alias(f) for f in features],
-        "n_rows",
-        "n_positive",
-    )
-
-
 def start_merge_stream(
     source: DataFrame,
     table_dir: str,
@@ -62,7 +44,7 @@ def start_merge_stream(
         rename_dir(spark, staging, final)
 
     writer = (
-        merged_groups(source, spec)
+        deduplicate(source, spec)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(upsert)

@@ -1,5 +1,5 @@
 from rarescore.operators.scaling import scaled
-from rarescore.operators.selection import equal_column_pairs, feature_stats, kept_features, select_by_variance, select_exact
+from rarescore.operators.selection import feature_stats, kept_features, select_by_variance, select_exact
 
 COLS = ["a", "constant", "a_copy", "a_shifted", "a_doubled", "b"]
 ROWS = [(1.0, 7.0, 1.0, 11.0, 2.0, 0.0), (2.0, 7.0, 2.0, 12.0, 4.0, 0.0), (3.0, 7.0, 3.0, 13.0, 6.0, 0.0), (4.0, 7.0, 4.0, 14.0, 8.0, 8.0)]
@@ -21,9 +21,7 @@ def test_variance_selection_keeps_first_of_equal_variances(spark):
 
 
 def test_exact_selection_keeps_shifted_copy(spark):
-    df = _df(spark)
-    stats = feature_stats(df, COLS)
-    choices = select_exact(stats, equal_column_pairs(df, stats))
+    choices = select_exact(feature_stats(_df(spark), COLS, fingerprints=True))
     assert kept_features(choices) == ["a", "a_shifted", "a_doubled", "b"]
     assert {c.stat.feature: c.duplicate_of for c in choices}["a_copy"] == "a"
 
@@ -41,3 +39,17 @@ def test_scaling_and_standardising(spark):
     assert [round(v, 4) for v in plain[0]] == [0.7071, 0.0, 0.0] and [round(v, 4) for v in plain[1]] == [2.1213, 0.0, 0.0]
     z = [[r[i] for i in range(3)] for r in df.select(*[scaled(df[s.feature], s, center=True) for s in stats]).collect()]
     assert [round(v, 4) for v in z[0]] == [-0.7071, 0.0, 0.0] and [round(v, 4) for v in z[1]] == [0.7071, 0.0, 0.0]
+
+
+def test_exact_copies_match_null_nan_and_negative_zero_but_not_reordered_values(spark):
+    nan = float("nan")
+    rows = [(0.0, -0.0, 0, None, 5.0), (5.0, 5.0, 5, 5.0, 0.0), (nan, nan, None, nan, nan), (None, None, None, None, None)]
+    df = spark.createDataFrame(rows * 2, "a double, copy double, whole int, gap double, swapped double")
+    choices = {c.stat.feature: c for c in select_exact(feature_stats(df.repartition(3), df.columns, fingerprints=True))}
+    assert {f for f, c in choices.items() if c.kept} == {"a", "whole", "swapped"}
+    assert choices["copy"].duplicate_of == "a" and choices["gap"].stat.variance == 0
+
+
+def test_statistics_of_no_rows(spark):
+    stats = feature_stats(_df(spark).limit(0), COLS, fingerprints=True)
+    assert [(s.feature, s.n_values, s.variance) for s in stats] == [(c, 0, None) for c in COLS]
