@@ -30,7 +30,8 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,8 +44,10 @@ from rarescore.llm.tables import read_corpus
 # Code points of Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Words and machine states a worker remembers before it starts afresh; this bounds memory and changes no result.
-WORDS_KEPT = 350_000
+# Words, their pieces and machine states a worker remembers before it starts afresh; this bounds memory
+# and changes no result.
+WORDS_KEPT = 100_000
+PIECES_KEPT = 200_000
 STATES_KEPT = 200_000
 
 
@@ -167,38 +170,42 @@ class BpeTransducer:
         return out
 
 
-class TextEncoder(dict):
+class _Remembered(dict):
+    """A function's packed results by argument; starts afresh when it holds too many."""
+
+    def __init__(self, compute: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        ids = self.compute(text)
+        if len(text) <= 100:
+            self[text] = ids
+        return ids
+
+
+class TextEncoder:
     """Token ids of whole texts, as packed 32-bit integers.
 
     A single space between two visible characters always starts a new piece,
-    so a text is cut there first.  The mapping remembers the ids of each word
-    with its leading space; only new words are split and run through the
-    transducer.
+    so a text is cut there first.  The ids of each word are remembered, and so
+    are those of its pieces, as many words only differ in a comma; only new
+    pieces run through the transducer.
     """
 
     word_border = re.compile(r" (?!\s)(?<!\s\s)")
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.transducer = BpeTransducer(ranks)
-        self.pieces = split_pattern()
-
-    def _encode(self, text: str) -> bytes:
-        encode = self.transducer.encode
-        ids = [i for piece in self.pieces.findall(text) for i in encode(piece.encode())]
-        return np.array(ids, np.int32).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        ids = self._encode(" " + word)
-        if len(word) <= 100:
-            self[word] = ids
-        return ids
+        encode, find = BpeTransducer(ranks).encode, split_pattern().findall
+        pieces = _Remembered(lambda piece: array("i", encode(piece.encode())).tobytes(), PIECES_KEPT).__getitem__
+        self._encode = lambda text: b"".join(map(pieces, find(text)))
+        self.words = _Remembered(lambda word: self._encode(" " + word), WORDS_KEPT)
 
     def encode(self, text: str) -> bytes:
         first, *words = self.word_border.split(text)
-        return self._encode(first) + b"".join(map(self.__getitem__, words))
+        return self._encode(first) + b"".join(map(self.words.__getitem__, words))
 
 
 def expected_after(expected: tuple | None, byte: int) -> tuple | None:
@@ -271,9 +278,11 @@ def rank_file(path: str | None = None) -> bytes:
 
 
 def _encoded(texts: pa.Array, encoder: TextEncoder) -> pa.Array:
-    packed = [encoder.encode(t) if (t := x.as_py()) else b"" for x in texts]
-    ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+    packed, ends = bytearray(), [0]
+    for text in texts:
+        packed += encoder.encode(text.as_py() or "")
+        ends.append(len(packed) // 4)
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, np.int32))
 
 
 def _decoded(lists: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
