@@ -83,7 +83,8 @@ class BpeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.open = {token[:n] for token in ranks for n in range(1, len(token))}
+        # Each open part maps to itself, so that all states share one copy.
+        self.open = {part: part for token in ranks for n in range(1, len(token)) if (part := token[:n])}
         self.halves: dict[int, tuple[int, int] | None] = {}
         self._forget()
 
@@ -91,7 +92,8 @@ class BpeTransducer:
         start = ((-1, b"", ()),)
         self.numbers = {start: 0}
         self.threads = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # By state * 256 + byte.
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for one that no merge makes."""
@@ -137,8 +139,8 @@ class BpeTransducer:
             if done is None and (token := self.ranks.get(part)) is not None:
                 if last < 0 or self._stand_together(last, token):
                     done = (token, b"", (*owed, token))
-            if part in self.open:
-                alive.append((last, part, owed))
+            if (shared := self.open.get(part)) is not None:
+                alive.append((last, shared, owed))
         alive.append(done)
         first, agreed = alive[0][2], 0
         if first:
@@ -150,8 +152,7 @@ class BpeTransducer:
         if number is None:
             number = self.numbers[threads] = len(self.threads)
             self.threads.append(threads)
-            self.moves.append({})
-        self.moves[state][byte] = move = (number, first[:agreed])
+        self.moves[state << 8 | byte] = move = (number, first[:agreed])
         return move
 
     def encode(self, piece: bytes) -> list[int]:
@@ -162,7 +163,7 @@ class BpeTransducer:
             self._forget()
         state, out, moves = 0, [], self.moves
         for byte in piece:
-            move = moves[state].get(byte) or self._move(state, byte)
+            move = moves.get(state << 8 | byte) or self._move(state, byte)
             state = move[0]
             if move[1]:
                 out += move[1]
