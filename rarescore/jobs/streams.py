@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarescore.sources.exports import RAW_FEATURES, export_schema, read_table
 from rarescore.session import new_work_dir
-from rarescore.streaming.merging import read_merged_table, start_merge_stream
-from rarescore.streaming.scoring import prepare_scoring_model, start_scoring_streams
+from rarescore.streaming.merging import compact_merged_table, read_merged_table, start_merge_stream
+from rarescore.streaming.scoring import saved_scoring_model, start_scoring_streams
 
 
 def arriving_rows(spark: SparkSession, folder: str, file_glob: str, labelled: bool) -> DataFrame:
@@ -25,15 +25,16 @@ def arriving_rows(spark: SparkSession, folder: str, file_glob: str, labelled: bo
     )
 
 
-def streamed_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_customer_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """``(id, probability)`` of scoring rows read as a stream, with a model prepared once from ``bank_train``.
 
-    Quarantined rows go to their own folder; scores are appended to a
-    Parquet table; both queries keep checkpoints so a restart resumes
-    without loss or duplicates.
+    Quarantined rows go to their own folder; scores are appended to a Parquet
+    table.  The model, the tables and both queries' checkpoints live in
+    ``work_dir`` (a fresh folder by default): called again with the same one,
+    the job goes on where it stopped, without training again.
     """
-    work = new_work_dir(spark, "stream-scores")
-    scoring = prepare_scoring_model(read_table(spark, data_dir, "bank_train"), f"{work}/model")
+    work = work_dir or new_work_dir(spark, "stream-scores")
+    scoring = saved_scoring_model(read_table(spark, data_dir, "bank_train"), work)
     source = arriving_rows(spark, data_dir, "bank_test.parquet", labelled=False)
     queries = start_scoring_streams(spark, source, scoring, f"{work}/scores", f"{work}/quarantine", f"{work}/checkpoints")
     for q in queries:
@@ -41,10 +42,13 @@ def streamed_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/scores")
 
 
-def streamed_merged_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(id, target, n_rows, n_positive)`` of the merged training table kept up to date from a stream."""
-    work = new_work_dir(spark, "stream-merge")
+def streamed_merged_training(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``(id, target, n_rows, n_positive)`` of the merged training table kept up to date from a stream.
+
+    Called again with the same ``work_dir``, it merges only rows that arrived since.
+    """
+    work = work_dir or new_work_dir(spark, "stream-merge")
     source = arriving_rows(spark, data_dir, "bank_train.parquet", labelled=True)
-    q = start_merge_stream(source, f"{work}/table", f"{work}/checkpoint")
-    q.awaitTermination()
+    start_merge_stream(source, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    compact_merged_table(spark, f"{work}/table")
     return read_merged_table(spark, f"{work}/table").select("id", "target", "n_rows", "n_positive")

@@ -7,20 +7,24 @@ checkpoint records offsets and state together).  In update mode every
 micro-batch emits the new state of the groups it touched; those rows are an
 upsert changelog.  Each batch's changes are written to a staging folder and
 moved into ``changes/batch=<n>`` only when complete, so a batch replayed
-after a failure finds its folder and writes nothing twice.  Readers take the
-latest change of every group (:func:`read_merged_table`).
+after a failure finds its folder and writes nothing twice.
+
+Every ``compact_every`` batches the changes are folded into a snapshot with one
+row per group.  Readers take the latest snapshot and the few changes after it
+(:func:`read_merged_table`), so reading does not grow with the history.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rarescore.operators.dedupe import deduplicate
-from rarescore.session import path_exists, rename_dir
+from rarescore.session import list_dir, path_exists, rename_dir, set_aside
 from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
 
@@ -30,8 +34,12 @@ def start_merge_stream(
     checkpoint_dir: str,
     spec: ExportSpec = DEFAULT_SPEC,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Start the streaming merge of arriving training rows into ``table_dir``."""
+    """Start the streaming merge of arriving training rows into ``table_dir``.
+
+    Started again with the same folders, it goes on where it stopped.
+    """
     changes = f"{table_dir}/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +50,8 @@ def start_merge_stream(
         staging = f"{table_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(staging)
         rename_dir(spark, staging, final)
+        if batch_id % compact_every == compact_every - 1:
+            compact_merged_table(spark, table_dir, spec)
 
     writer = (
         deduplicate(source, spec)
@@ -54,10 +64,48 @@ def start_merge_stream(
     return writer.start()
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    names = [name.removeprefix(prefix) for name in list_dir(spark, folder) if name.startswith(prefix)]
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int:
+    """The last batch that the newest complete snapshot covers; -1 without one."""
+    found = _numbered(spark, f"{table_dir}/snapshots", "upto=")
+    return max((n for n in found if path_exists(spark, f"{table_dir}/snapshots/upto={n}/_SUCCESS")), default=-1)
+
+
 def read_merged_table(spark: SparkSession, table_dir: str, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
     """The current merged table: for every profile, its row from the latest batch that changed it."""
-    changes = spark.read.option("basePath", f"{table_dir}/changes").parquet(f"{table_dir}/changes/batch=*")
-    cols = [c for c in changes.columns if c != "batch"]
+    covered = _latest_snapshot(spark, table_dir)
+    later = [n for n in _numbered(spark, f"{table_dir}/changes", "batch=") if n > covered]
+    parts = [spark.read.parquet(f"{table_dir}/snapshots/upto={covered}").withColumn("__batch", F.lit(covered))] if covered >= 0 else []
+    if later:
+        changes = spark.read.option("basePath", f"{table_dir}/changes").parquet(*[f"{table_dir}/changes/batch={n}" for n in later])
+        parts.append(changes.withColumnRenamed("batch", "__batch"))
+    if not parts:
+        raise FileNotFoundError(f"no merged table under {table_dir}")
+    table = reduce(DataFrame.unionByName, parts)
+    cols = [c for c in table.columns if c != "__batch"]
+    if not later:
+        return table.select(*cols)
     features = [c for c in cols if c not in (spec.id_col, spec.label_col, "n_rows", "n_positive")]
-    latest = changes.groupBy(*features).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("__r"))
+    latest = table.groupBy(*features).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("__batch")).alias("__r"))
     return latest.select(*[F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+def compact_merged_table(spark: SparkSession, table_dir: str, spec: ExportSpec = DEFAULT_SPEC) -> int:
+    """Fold all changes so far into a snapshot; returns the last batch it covers.
+
+    A snapshot is complete once its success file exists; one left unfinished is
+    set aside.  Nothing is written when there are no changes since the last one.
+    """
+    covered = _latest_snapshot(spark, table_dir)
+    newest = max(_numbered(spark, f"{table_dir}/changes", "batch="), default=-1)
+    if newest <= covered:
+        return covered
+    target = f"{table_dir}/snapshots/upto={newest}"
+    if path_exists(spark, target):
+        set_aside(spark, target, f"upto={newest}")
+    read_merged_table(spark, table_dir, spec).write.mode("errorifexists").parquet(target)
+    return newest

@@ -2,7 +2,7 @@
 
 A model is prepared once, in batch, from the training export only (merging,
 feature derivation, selection, scaling and the tree never see a scoring
-row).  The preparation is then a fixed projection -- derived expressions and
+row), and saved, so that a restarted process scores with the same model.  The preparation is then a fixed projection -- derived expressions and
 scaling constants as literals -- so the same code applies to each
 micro-batch.  Two streaming queries read the arriving files: one appends
 quarantined rows with their reason, the other drops repeated ids (a
@@ -14,8 +14,10 @@ restarts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +30,13 @@ from rarescore.operators.selection import FeatureStat
 from rarescore.operators.tables import SPLIT, TRAIN
 from rarescore.plans.prepare import Layout, prepare_features, repaired_layout
 from rarescore.plans.trees import draw_round_samples, fit_round_trees, merge_training_rows
+from rarescore.session import path_exists, read_lines, set_aside, write_lines
 from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
 
+CONSTANTS = "preparation.json"
+
+
 @dataclass
 class ScoringModel:
     """Everything needed to turn an arriving row into a score."""
@@ -41,6 +47,20 @@ class ScoringModel:
     kept: list[str]
     model: object
 
+    def save(self, folder: str) -> None:
+        """Write the tree and the constants of the preparation; the file of constants comes last."""
+        spark = SparkSession.getActiveSession()
+        self.model.write().save(f"{folder}/tree")
+        constants = {"features": self.features, "kept": self.kept, "stats": [asdict(s) for s in self.stats.values()]}
+        write_lines(spark, f"{folder}/{CONSTANTS}", [json.dumps(constants)])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, spec: ExportSpec = DEFAULT_SPEC) -> ScoringModel:
+        constants = json.loads(read_lines(spark, f"{folder}/{CONSTANTS}")[0])
+        stats = {s["feature"]: FeatureStat(**s) for s in constants["stats"]}
+        tree = DecisionTreeClassificationModel.load(f"{folder}/tree")
+        return cls(constants["features"], repaired_layout(constants["features"], spec), stats, constants["kept"], tree)
+
     def feature_array(self) -> Column:
         cols = [scaled(self.layout.exprs.get(f, F.col(f)), self.stats[f], center=False) for f in self.kept]
         return F.array(*cols)
@@ -67,6 +87,16 @@ def prepare_scoring_model(
     return ScoringModel(features, layout, {s.feature: s for s in prepared.stats}, prepared.kept, model)
 
 
+def saved_scoring_model(train: DataFrame, work_dir: str, spec: ExportSpec = DEFAULT_SPEC, **params) -> ScoringModel:
+    """The model kept under ``work_dir``; prepared from ``train`` and saved there on the first call only."""
+    spark, name = train.sparkSession, "model"
+    if not path_exists(spark, f"{work_dir}/{name}/{CONSTANTS}"):
+        if path_exists(spark, f"{work_dir}/{name}"):
+            set_aside(spark, f"{work_dir}/{name}", name)
+        prepare_scoring_model(train, f"{work_dir}/{name}", spec, **params).save(f"{work_dir}/{name}")
+    return ScoringModel.load(spark, f"{work_dir}/{name}", spec)
+
+
 def score_rows_stream(rows: DataFrame, scoring: ScoringModel, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
     """``(id, probability)`` for accepted rows of a (streaming or batch) DataFrame, each id once."""
     accepted = tag_bad_rows(rows, spec).where(F.col(REASON).isNull())

@@ -1,10 +1,13 @@
 """Streaming jobs: arrivals split over several files, with a stop and a restart."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from rarescore.jobs.streams import streamed_customer_scores
 from rarescore.operators.dedupe import deduplicate
 from rarescore.sources.exports import RAW_FEATURES, export_schema, read_table
-from rarescore.streaming.merging import read_merged_table, start_merge_stream
+from rarescore.streaming.merging import compact_merged_table, read_merged_table, start_merge_stream
 from rarescore.streaming.scoring import prepare_scoring_model, score_rows_stream, start_scoring_streams
 
 
@@ -30,11 +33,13 @@ def test_merge_stream_equals_batch_dedupe_across_restart(spark, sf0001, scratch)
     train = train.unionByName(train.limit(30))  # extra repeated rows
     _arrivals(spark, train, scratch, 4)
     src = _stream(spark, scratch, True)
-    start_merge_stream(src, f"{scratch}/table", f"{scratch}/cp").awaitTermination()
+    start_merge_stream(src, f"{scratch}/table", f"{scratch}/cp", compact_every=3).awaitTermination()
     start_merge_stream(_stream(spark, scratch, True), f"{scratch}/table", f"{scratch}/cp").awaitTermination()
-    got = sorted((r.id, r.target, r.n_rows) for r in read_merged_table(spark, f"{scratch}/table").collect())
+    merged = lambda: sorted((r.id, r.target, r.n_rows) for r in read_merged_table(spark, f"{scratch}/table").collect())
     want = sorted((r.id, r.target, r.n_rows) for r in deduplicate(train).collect())
-    assert got == want
+    assert merged() == want  # the first three batches from a snapshot, the last one from its changes
+    assert compact_merged_table(spark, f"{scratch}/table") == 3
+    assert merged() == want and len(spark.read.parquet(f"{scratch}/table/snapshots/upto=3").collect()) == len(want)
 
 
 def test_scoring_stream_scores_each_accepted_id_once_across_restart(spark, sf0001, scratch):
@@ -50,3 +55,11 @@ def test_scoring_stream_scores_each_accepted_id_once_across_restart(spark, sf000
     batch = score_rows_stream(test, scoring)
     assert sorted(got.collect()) == sorted(batch.collect())
     assert got.agg(F.min("probability")).first()[0] >= 0.0
+
+
+def test_a_restarted_job_neither_trains_nor_scores_again(spark, sf0001, scratch):
+    first = sorted(streamed_customer_scores(spark, sf0001, scratch).collect())
+    files = lambda: {p: p.stat().st_mtime_ns for kind in ("model", "scores") for p in Path(scratch, kind).rglob("part-*")}
+    before = files()
+    assert sorted(streamed_customer_scores(spark, sf0001, scratch).collect()) == first
+    assert files() == before
