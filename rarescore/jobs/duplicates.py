@@ -19,6 +19,7 @@ from rarescore.operators.dedupe import (
     duplicate_groups,
     group_size_histogram,
     resolve_labels,
+    seen_profiles,
 )
 from rarescore.session import new_work_dir
 from rarescore.sources.exports import read_table
@@ -49,6 +50,20 @@ SELECT min_id, n_rows, n_positive FROM (""" + DUPLICATE_GROUPS_SQL + """)
 WHERE n_positive > 0 AND n_positive < n_rows
 """
 
+# Scoring customers whose profile occurs in training.
+SEEN_PROFILES_SQL = """
+SELECT unnest(ids) AS id, train_id, n_rows, n_positive,
+       CAST(CASE WHEN 2 * n_positive >= n_rows THEN 1 ELSE 0 END AS INTEGER) AS resolved
+FROM (
+  SELECT COLUMNS(* EXCLUDE (id, target)),
+         min(id) FILTER (target IS NOT NULL) AS train_id,
+         count(target) AS n_rows,
+         count(*) FILTER (target = 1) AS n_positive,
+         list(DISTINCT id) FILTER (target IS NULL) AS ids
+  FROM (SELECT * FROM bank_train UNION ALL BY NAME SELECT * FROM bank_test) GROUP BY ALL)
+WHERE n_rows > 0
+"""
+
 # Histogram of profile sizes.
 DUPLICATE_GROUP_SIZES_SQL = """
 SELECT n_rows AS group_rows, count(*) AS n_groups, CAST(sum(n_rows) AS BIGINT) AS n_rows,
@@ -151,3 +166,9 @@ def approximate_profile_count(spark: SparkSession, data_dir: str) -> DataFrame:
         parts += [F.col(f).isNull(), c]
     profile_hash = F.xxhash64(*parts)
     return train.agg(F.approx_count_distinct(profile_hash, rsd=0.005).cast("bigint").alias("n_profiles"))
+
+
+def scoring_profiles_seen_in_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, train_id, n_rows, n_positive, resolved)``: scoring customers whose whole profile occurs in
+    training; they flatter any held-out evaluation."""
+    return seen_profiles(read_table(spark, data_dir, "bank_train"), read_table(spark, data_dir, "bank_test"))

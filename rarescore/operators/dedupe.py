@@ -111,3 +111,27 @@ def _zero_signs(df: DataFrame, features: list[str]) -> list[tuple[Column, list[s
     parts = [names[i : i + 60] for i in range(0, len(names), 60)]
     bit = lambda name, place: F.when(is_negative_zero(name), F.lit(1 << place)).otherwise(F.lit(0)).cast("bigint")
     return [(reduce(Column.bitwiseOR, [bit(n, i) for i, n in enumerate(part)]), part) for part in parts]
+
+
+def _profile_marks(df: DataFrame, features: list[str]) -> list[Column]:
+    """128 bits that stand for a row's features, by the same rules as grouping on them."""
+    values = [F.col(f).cast("double") + F.lit(0.0) for f in features]  # -0.0 becomes 0.0
+    gaps = [F.isnull(f) for f in features]  # hashing skips nulls
+    return [F.xxhash64(F.lit(i), *values, *gaps).alias(f"__mark{i}") for i in (1, 2)]
+
+
+def seen_profiles(train: DataFrame, test: DataFrame, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scoring ids whose features equal those of some training row, and how those rows were labelled.
+
+    Output: id, ``train_id`` (the smallest one), ``n_rows``, ``n_positive`` and
+    ``resolved``, the majority label.  Training rows are merged per profile first
+    and both sides meet by 128-bit marks, so no feature travels to the join and a
+    profile shared by many customers adds one row per scoring id.
+    """
+    features = spec.features(train)
+    groups = resolve_labels(duplicate_groups(train, spec, features), spec.positive)
+    groups = groups.select(
+        *_profile_marks(groups, features), F.col("min_id").alias("train_id"), "n_rows", "n_positive", "resolved"
+    )
+    ids = test.select(spec.id_col, *_profile_marks(test, features)).distinct()
+    return ids.join(groups, ["__mark1", "__mark2"]).drop("__mark1", "__mark2")

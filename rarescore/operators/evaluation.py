@@ -12,7 +12,7 @@ however many distinct scores it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -105,3 +105,67 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, positive=1) -> float
     """The exact ROC AUC of a whole table (ties count one half); None when a class is empty."""
     row = auc_by_group(df, [], score_col, label_col, positive).first()
     return None if row is None else row["auc"]
+
+
+# Scores that agree to this many decimals count as equal.
+SCORE_DECIMALS = 12
+
+
+def _ranked_scores(df: DataFrame, score_col: str, label_col: str, positive) -> DataFrame:
+    """One row per distinct score: its rows and positives, those of all smaller scores, and both totals."""
+    counts = (
+        df.where(F.col(score_col).isNotNull())
+        .groupBy(F.round(score_col, SCORE_DECIMALS).alias("score"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(label_col) == F.lit(positive)).alias("pos"),
+            F.sum(score_col).alias("total"),
+        )
+    )
+    ranked = running_total_below(counts, [], "score", ["n", "pos"], ["n_below", "pos_below"])
+    n_all, pos_all = ranked.agg(F.sum("n"), F.sum("pos")).first()
+    return ranked.withColumns({"n_all": F.lit(n_all), "pos_all": F.lit(pos_all)})
+
+
+def score_calibration(df: DataFrame, score_col: str, label_col: str, positive=1) -> DataFrame:
+    """Per decile of the score: rows, positives, score range and mean, and the observed positive rate.
+
+    A row with k rows scoring strictly lower is in decile 1 + floor(10 k / n), so
+    equal scores share a decile and a decile can be missing.  Rows without a
+    score are left out.
+    """
+    ranked = _ranked_scores(df, score_col, label_col, positive)
+    return (
+        ranked.groupBy((1 + F.floor(10 * F.col("n_below") / F.col("n_all"))).cast("int").alias("decile"))
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum("pos").alias("n_positive"),
+            F.min("score").alias("min_probability"),
+            F.max("score").alias("max_probability"),
+            (F.sum("total") / F.sum("n")).alias("mean_probability"),
+        )
+        .withColumn("observed_rate", F.col("n_positive") / F.col("n_rows"))
+    )
+
+
+def contact_thresholds(df: DataFrame, score_col: str, label_col: str, positive=1) -> DataFrame:
+    """For every distinct score as a cut-off: who would be contacted, and how many positives reached.
+
+    ``recall`` is null without positives and ``false_alarm_rate`` without negatives.
+    """
+    ranked = _ranked_scores(df, score_col, label_col, positive)
+    contacted, reached = F.col("n_all") - F.col("n_below"), F.col("pos_all") - F.col("pos_below")
+    return ranked.select(
+        F.col("score").alias("threshold"),
+        contacted.alias("n_contacted"),
+        reached.alias("n_reached"),
+        (reached / contacted).alias("precision"),
+        F.try_divide(reached, F.col("pos_all")).alias("recall"),
+        F.try_divide(contacted - reached, F.col("n_all") - F.col("pos_all")).alias("false_alarm_rate"),
+    )
+
+
+def undo_undersampling(probability: str | Column, negative_rate: float) -> Column:
+    """The chance of being positive among all rows, from a model that saw each negative ``negative_rate`` times."""
+    p = F.col(probability) if isinstance(probability, str) else probability
+    return negative_rate * p / (negative_rate * p + 1 - p)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +45,13 @@ VECTOR = "__vec"
 
 @dataclass
 class RoundsResult:
-    """Outcome of a tree workflow: the prepared features, the score folder and the scores."""
+    """Outcome of a tree workflow: the prepared features, the score folder, the scores and the trees just fitted."""
 
     prepared: Prepared | None
     scores_dir: str
     scores: DataFrame
     rounds_written: list[int]
+    models: dict[int, object] = field(default_factory=dict)
 
 
 def draw_round_samples(
@@ -138,6 +139,7 @@ def run_rounds(
     done = finished_rounds(spark, scores_dir) if resume else {}
     todo = [r for r in range(rounds) if r not in done]
     written: list[int] = []
+    models: dict[int, object] = {}
     if todo:
         samples = draw_round_samples(prepared, f"{work_dir}/samples", multiplier, todo, spec, seed)
         models = fit_round_trees(samples, todo, spec, seed, parallelism=parallelism)
@@ -145,7 +147,7 @@ def run_rounds(
         written = write_round_csvs(
             scores, scores_dir, if_exists="skip" if resume else "error", rounds=todo, files_per_round=files_per_round
         )
-    return RoundsResult(prepared, scores_dir, read_round_csvs(spark, scores_dir), written)
+    return RoundsResult(prepared, scores_dir, read_round_csvs(spark, scores_dir), written, models)
 
 
 def undersampled_trees(

@@ -1,6 +1,14 @@
 import random
 
-from rarescore.operators.evaluation import auc_by_group, average_rounds
+from pyspark.sql import functions as F
+
+from rarescore.operators.evaluation import (
+    auc_by_group,
+    average_rounds,
+    contact_thresholds,
+    score_calibration,
+    undo_undersampling,
+)
 
 
 def _brute(pairs):
@@ -52,3 +60,44 @@ def test_roc_auc_of_a_whole_table(spark):
     df = spark.createDataFrame(rows, "s double, y int")
     assert abs(roc_auc(df, "s", "y") - _brute(rows)) < 1e-12
     assert roc_auc(df.where("y = 1"), "s", "y") is None
+
+
+def _scored(spark, n=500):
+    rnd = random.Random(4)
+    rows = [(rnd.randint(0, 40) / 40 + rnd.choice([0, 1e-15]), int(rnd.random() < 0.2)) for _ in range(n)]
+    return rows, spark.createDataFrame([*rows, (None, 1)], "s double, y int").repartition(4)
+
+
+def test_calibration_deciles(spark):
+    rows, df = _scored(spark)
+    want = {}
+    for s, y in rows:
+        lower = sum(round(t, 12) < round(s, 12) for t, _ in rows)
+        want.setdefault(1 + 10 * lower // len(rows), []).append((s, y))
+    got = {r.decile: r for r in score_calibration(df, "s", "y").collect()}
+    assert got.keys() == want.keys()
+    for decile, own in want.items():
+        r, scores, labels = got[decile], [s for s, _ in own], [y for _, y in own]
+        assert (r.n_rows, r.n_positive) == (len(own), sum(labels))
+        figures = (r.min_probability, r.max_probability, r.mean_probability, r.observed_rate)
+        wanted = (min(scores), max(scores), sum(scores) / len(own), sum(labels) / len(own))
+        assert all(abs(a - b) < 1e-9 for a, b in zip(figures, wanted))
+
+
+def test_contact_thresholds_span_the_roc_curve(spark):
+    rows, df = _scored(spark)
+    table = contact_thresholds(df, "s", "y").orderBy("threshold").collect()
+    assert table[0].n_contacted == len(rows) and len(table) == len({round(s, 12) for s, _ in rows})
+    for r in table:
+        reached = [y for s, y in rows if round(s, 12) >= r.threshold]
+        assert (r.n_contacted, r.n_reached) == (len(reached), sum(reached)) and r.precision == sum(reached) / len(reached)
+    curve = [(0.0, 0.0)] + [(r.false_alarm_rate, r.recall) for r in reversed(table)]
+    area = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(curve, curve[1:]))
+    assert abs(area - _brute([(round(s, 12), y) for s, y in rows])) < 1e-9
+    one_class = contact_thresholds(df.where("y = 0"), "s", "y").first()
+    assert one_class.recall is None and one_class.false_alarm_rate is not None
+
+
+def test_undoing_undersampling_restores_the_share_of_positives(spark):
+    # 10 positives and 30 of 300 negatives fall into one leaf: a quarter there, 1 in 31 overall
+    assert abs(spark.range(1).select(undo_undersampling(F.lit(0.25), 0.1)).first()[0] - 10 / 310) < 1e-12

@@ -14,6 +14,7 @@ CASES = [
     (duplicates.profile_size_histogram, duplicates.DUPLICATE_GROUP_SIZES_SQL),
     (duplicates.deduplicated_class_balance, duplicates.CLASS_BALANCE_DEDUPLICATED_SQL),
     (duplicates.deduplicated_training_table, duplicates.DEDUPLICATE_TRAINING_SQL),
+    (duplicates.scoring_profiles_seen_in_training, duplicates.SEEN_PROFILES_SQL),
     (checks.repeated_export_rows, checks.REPEATED_ROWS_SQL),
     (checks.clashing_ids, checks.SPLIT_ID_OVERLAP_SQL),
     (checks.region_code_counts, checks.REGION_VALUE_COUNTS_SQL),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from rarescore.jobs._io import prep_exports, raw_exports
 from rarescore.operators.evaluation import auc_by_group, average_rounds
 from rarescore.operators.codebook import fit_codebook
+from rarescore.operators.quality import accepted_rows
+from rarescore.operators.tree_tables import score_from_table, tree_table
 from rarescore.plans.codebook import (
     CODEBOOK_FOREST,
     PCA_COL,
@@ -15,6 +17,7 @@ from rarescore.plans.codebook import (
     standardized_inputs,
 )
 from rarescore.plans.trees import deduplicated_trees, undersampled_trees
+from rarescore.plans.prepare import repaired_layout
 from rarescore.sources.exports import read_table
 from rarescore.spec import DEFAULT_SPEC
 
@@ -92,3 +95,24 @@ def test_forest_on_standardized_inputs(spark, sf001):
     assert 0.0 <= r[0] <= r[1] <= 1.0 and r[2] == r[3]
     aucs = _held_out_auc(spark, sf001, scores)
     assert all(a > 0.65 for a in aucs.values()), aucs
+
+
+def test_the_stored_trees_give_the_same_scores(spark, sf0001, scratch):
+    train, test = raw_exports(spark, sf0001)
+    res = deduplicated_trees(spark, train, test, scratch, rounds=3)
+    kept, stds = res.prepared.kept, {s.feature: s.std for s in res.prepared.stats}
+    tree_table(spark, res.models, kept, [stds[f] for f in kept]).write.parquet(f"{scratch}/trees")
+    table = spark.read.parquet(f"{scratch}/trees")
+    values = repaired_layout(DEFAULT_SPEC.features(train)).exprs
+    again = score_from_table(table, accepted_rows(test).dropDuplicates(["id"]), values)
+    scores = lambda df: {(r["round"], r["id"]): round(r["probability"], 12) for r in df.collect()}
+    assert scores(again) == scores(res.scores)
+
+    nodes = {(r["round"], r["node"]): r for r in table.collect()}
+    assert len({nodes[r, 1].n_positive for r in range(3)}) == 1 and max(n for _, n in nodes) <= 63
+    for (number, node), r in nodes.items():
+        children = [nodes.get((number, 2 * node + side)) for side in (0, 1)]
+        if r.feature is None:
+            assert children == [None, None] and r.threshold is None
+        else:
+            assert sum(c.n_rows for c in children) == r.n_rows and sum(c.n_positive for c in children) == r.n_positive
