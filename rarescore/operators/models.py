@@ -70,8 +70,9 @@ def fit_decision_tree(
         maxBins=max_bins,
         minInstancesPerNode=min_instances_per_node,
         impurity=impurity,
-        weightCol=weight_col,
     )
+    if weight_col is not None:
+        dt = dt.setWeightCol(weight_col)
     return dt.fit(train)
 
 
@@ -107,8 +108,9 @@ def fit_random_forest(
         bootstrap=True,
         featureSubsetStrategy=feature_subset,
         minInstancesPerNode=min_instances_per_node,
-        weightCol=weight_col,
     )
+    if weight_col is not None:
+        rf = rf.setWeightCol(weight_col)
     return rf.fit(train)
 
 
