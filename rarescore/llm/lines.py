@@ -101,7 +101,9 @@ def _shard_arrays(least: int):
         counts, keepers = lines["n_docs"].to_numpy(), lines["keeper"].to_numpy()
         hashed = PerfectHash.build(keys)
         order = np.argsort(hashed.numbers(keys))
-        counts = np.minimum(counts[order], 255).astype(np.uint8)
+        # Counts only have to reach the limit they are compared with.
+        kind = np.min_scalar_type(least)
+        counts = np.minimum(counts[order], np.iinfo(kind).max).astype(kind)
         bits, sizes = hashed.pack()
         row = {
             "shard": [shard[0].as_py()],
@@ -123,7 +125,7 @@ class _Shard:
     def __init__(self, row: dict, least: int):
         self.hashed = PerfectHash.unpack(row["bits"], row["sizes"])
         self.fingerprints = np.frombuffer(row["fingerprints"], np.uint16)
-        self.repeated = np.frombuffer(row["counts"], np.uint8) >= least
+        self.repeated = np.frombuffer(row["counts"], np.min_scalar_type(least)) >= least
         self.keeper_at = np.cumsum(self.repeated) - 1
         self.keepers = np.frombuffer(row["keepers"], np.int64)
 

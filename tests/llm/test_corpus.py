@@ -269,3 +269,11 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
         assert docs.columns == columns and docs.count() > 0, name
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert tokens.where("size(token_ids) = 0").count() == 0
+
+
+@pytest.mark.parametrize("min_docs,dropped", [(255, 399), (300, 399), (401, 0)])
+def test_lines_of_hundreds_of_documents(spark, monkeypatch, min_docs, dropped):
+    monkeypatch.setattr(lines, "HEAVY_SHARE", 1)  # no line goes around the perfect hash
+    rows = [(i, "a line that many documents share", None, None, None) for i in range(400)]
+    out = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS), min_docs=min_docs)
+    assert out.agg(F.sum("n_dropped")).first()[0] == dropped
