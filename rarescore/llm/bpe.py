@@ -36,6 +36,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +45,14 @@ from rarescore.llm.tables import read_corpus
 # Code points of Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Words, their pieces and machine states a worker remembers before it starts afresh; this bounds memory
-# and changes no result.
-WORDS_KEPT = 100_000
+# Pieces and machine states a worker remembers before it starts afresh; this bounds memory and changes no result.
 PIECES_KEPT = 200_000
 STATES_KEPT = 200_000
+# Bytes of text whose distinct words are encoded together; a longer text is taken alone.
+BLOCK_BYTES = 16_000_000
+# First bytes of characters that are surely no white space.
+VISIBLE = np.zeros(256, bool)
+VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
 def _ranges(major: str) -> str:
@@ -83,17 +87,30 @@ class BpeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # Each open part maps to itself, so that all states share one copy.
-        self.open = {part: part for token in ranks for n in range(1, len(token)) if (part := token[:n])}
         self.halves: dict[int, tuple[int, int] | None] = {}
+        # A tree of all beginnings of tokens: children by node * 256 + byte, and the token that ends at a node.
+        self.children: dict[int, int] = {}
+        self.ending, self.inner = [-1], bytearray(1)
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                self.inner[node] = 1
+                child = self.children.setdefault(node << 8 | byte, len(self.ending))
+                if child == len(self.ending):
+                    self.ending.append(-1)
+                    self.inner.append(0)
+                node = child
+            self.ending[node] = rank
         self._forget()
 
     def _forget(self) -> None:
-        start = ((-1, b"", ()),)
+        start = ((-1, 0, ()),)
         self.numbers = {start: 0}
         self.threads = [start]
         # By state * 256 + byte.
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        # Whether two tokens stand together, by left << 32 | right.
+        self.pairs: dict[int, bool] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for one that no merge makes."""
@@ -133,21 +150,29 @@ class BpeTransducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The transition of ``state`` on ``byte``: next state and the tokens written."""
-        alive, done, unit = [], None, bytes([byte])
-        for last, part, owed in self.threads[state]:
-            part += unit
-            if done is None and (token := self.ranks.get(part)) is not None:
-                if last < 0 or self._stand_together(last, token):
-                    done = (token, b"", (*owed, token))
-            if (shared := self.open.get(part)) is not None:
-                alive.append((last, shared, owed))
+        alive, done, pairs = [], None, self.pairs
+        for last, node, owed in self.threads[state]:
+            node = self.children.get(node << 8 | byte)
+            if node is None:
+                continue
+            if done is None and (token := self.ending[node]) >= 0:
+                fits = last < 0 or pairs.get(last << 32 | token)
+                if fits is None:
+                    fits = pairs[last << 32 | token] = self._stand_together(last, token)
+                if fits:
+                    done = (token, 0, (*owed, token))
+            if self.inner[node]:
+                alive.append((last, node, owed))
         alive.append(done)
         first, agreed = alive[0][2], 0
         if first:
+            # What the smallest and the largest list begin with, all lists begin with.
             lists = [thread[2] for thread in alive]
-            while all(owed[agreed : agreed + 1] == first[agreed : agreed + 1] != () for owed in lists):
+            for one, other in zip(min(lists), max(lists)):
+                if one != other:
+                    break
                 agreed += 1
-        threads = tuple((last, part, owed[agreed:]) for last, part, owed in alive) if agreed else tuple(alive)
+        threads = tuple([(last, node, owed[agreed:]) for last, node, owed in alive]) if agreed else tuple(alive)
         number = self.numbers.get(threads)
         if number is None:
             number = self.numbers[threads] = len(self.threads)
@@ -188,25 +213,50 @@ class _Remembered(dict):
 
 
 class TextEncoder:
-    """Token ids of whole texts, as packed 32-bit integers.
+    """Token ids of whole texts.
 
     A single space between two visible characters always starts a new piece,
-    so a text is cut there first.  The ids of each word are remembered, and so
-    are those of its pieces, as many words only differ in a comma; only new
-    pieces run through the transducer.
+    so texts are cut there first.  Each distinct word of a block of texts is
+    encoded once, and only pieces not met lately run through the transducer.
     """
 
-    word_border = re.compile(r" (?!\s)(?<!\s\s)")
-
     def __init__(self, ranks: dict[bytes, int]):
-        encode, find = BpeTransducer(ranks).encode, split_pattern().findall
-        pieces = _Remembered(lambda piece: array("i", encode(piece.encode())).tobytes(), PIECES_KEPT).__getitem__
-        self._encode = lambda text: b"".join(map(pieces, find(text)))
-        self.words = _Remembered(lambda word: self._encode(" " + word), WORDS_KEPT)
-
-    def encode(self, text: str) -> bytes:
-        first, *words = self.word_border.split(text)
-        return self._encode(first) + b"".join(map(self.words.__getitem__, words))
+        encode = BpeTransducer(ranks).encode
+        self.pieces = _Remembered(lambda piece: array("i", encode(piece.encode())).tobytes(), PIECES_KEPT)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text (array<int>); null has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        blocks, start = [], 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+            blocks.append(self._encode_block(texts.slice(start, stop - start)))
+            start = stop
+        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_block(self, texts: pa.Array) -> pa.ListArray:
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        # Ends with a space, so that every byte has a neighbour.
+        data = np.append(np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], np.uint8(32))
+        offsets = offsets - offsets[0]
+        spaces = np.flatnonzero(data[:-1] == 32)
+        spaces = spaces[VISIBLE[data[spaces + 1]]]
+        before = spaces - 1
+        for _ in range(3):
+            before -= data[before] >> 6 == 2
+        edges = np.union1d(offsets, spaces[VISIBLE[data[before]]])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        find, piece = split_pattern().findall, self.pieces.__getitem__
+        packed, sizes = bytearray(), [0]
+        for word in words.dictionary.to_pylist():
+            for part in find(word.decode()):
+                packed += piece(part)
+            sizes.append(len(packed) // 4)
+        lists = pa.ListArray.from_arrays(np.array(sizes, np.int32), np.frombuffer(packed, np.int32)).take(words.indices)
+        return pa.ListArray.from_arrays(lists.offsets.take(pa.array(np.searchsorted(edges, offsets))), lists.values)
 
 
 def expected_after(expected: tuple | None, byte: int) -> tuple | None:
@@ -278,14 +328,6 @@ def rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _encoded(texts: pa.Array, encoder: TextEncoder) -> pa.Array:
-    packed, ends = bytearray(), [0]
-    for text in texts:
-        packed += encoder.encode(text.as_py() or "")
-        ends.append(len(packed) // 4)
-    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, np.int32))
-
-
 def _decoded(lists: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
     decoder = StreamingDecoder(tokens)
 
@@ -308,7 +350,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(parse_ranks(ranks))
         for texts in batches:
-            yield _encoded(texts, encoder)
+            yield encoder.encode(texts)
         # The worker goes on to other tasks: hand back what the encoder remembers.
         del encoder
         gc.collect()
@@ -331,7 +373,7 @@ def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def both(texts: pa.Array) -> pa.Array:
-        ids = _encoded(texts, _encoder(ranks))
+        ids = _encoder(ranks).encode(texts)
         return pa.StructArray.from_arrays([ids, _decoded(ids, _tokens(ranks))], names=["token_ids", "decoded"])
 
     both_ways = docs.withColumn("__both", both(F.col(text).cast("string")))

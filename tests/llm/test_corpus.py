@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -87,13 +88,19 @@ def test_any_bytes_encode_like_the_library(ranks, library):
         assert machine.encode(piece) == library._encode_single_piece(piece)
 
 
-def test_text_borders_and_white_space(ranks, library):
+def test_text_borders_and_white_space(ranks, library, monkeypatch):
     rng = random.Random(5)
+    parts = ["  ", " ", " ", " ", "\n", "\t", "　", "\x1c", "\x85", "\xa0", "ab", "don't", "12", "²", "é", "한국", "я", "🙂", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(6000)), ""]
+    want = [library.encode_ordinary(text or "") for text in texts]
     encoder = bpe.TextEncoder(bpe.parse_ranks(ranks))
-    for _ in range(3000):
-        text = "".join(rng.choices(["  ", " ", "\n", "\t", "　", "\x1c", "\x85", "ab", "don't", "12", "²", "é", "🙂", "<|endoftext|>"], k=8))
-        ids = [int.from_bytes(encoder.encode(text)[i : i + 4], "little") for i in range(0, len(encoder.encode(text)), 4)]
-        assert ids == library.encode_ordinary(text), repr(text)
+    column = pa.array(texts)
+    assert encoder.encode(column).to_pylist() == want
+    assert encoder.encode(column.slice(70, 900)).to_pylist() == want[70:970]
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(bpe, "STATES_KEPT", 30)
+    encoder.pieces.most = 20
+    assert encoder.encode(column).to_pylist() == want
 
 
 def test_streaming_decoder_keeps_characters_whole():
