@@ -31,7 +31,7 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,11 +45,13 @@ from rarescore.llm.tables import read_corpus
 # Code points of Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Pieces and machine states a worker remembers before it starts afresh; this bounds memory and changes no result.
-PIECES_KEPT = 200_000
+# Machine states a worker remembers before it starts afresh; this bounds memory and changes no result.
 STATES_KEPT = 200_000
+# Bytes of pieces that run through the transducer together, and the longest piece among them.
+PIECE_BYTES, LONGEST_PIECE = 500_000, 200
 # Bytes of text whose distinct words are encoded together; a longer text is taken alone.
 BLOCK_BYTES = 16_000_000
+TOKEN_LIST = pa.list_(pa.int32())
 # First bytes of characters that are surely no white space.
 VISIBLE = np.zeros(256, bool)
 VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
@@ -196,20 +198,46 @@ class BpeTransducer:
         return out
 
 
-class _Remembered(dict):
-    """A function's packed results by argument; starts afresh when it holds too many."""
-
-    def __init__(self, compute: Callable[[str], bytes], most: int):
-        super().__init__()
-        self.compute, self.most = compute, most
+    def encode_all(self, pieces: list[bytes]) -> pa.ListArray:
+        """Token ids of each piece."""
+        ends, parts, start = np.cumsum([len(piece) for piece in pieces]), [], 0
+        while start < len(pieces):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
+            parts.append(self._encode_together(pieces[start:stop]))
+            start = stop
+        return pa.concat_arrays(parts) if parts else pa.array([], TOKEN_LIST)
 
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self.compute(text)
-        if len(text) <= 100:
-            self[text] = ids
-        return ids
+    def _encode_together(self, pieces: list[bytes]) -> pa.ListArray:
+        """The pieces advance byte by byte side by side, and those in one state with one next byte move once."""
+        if len(self.threads) > STATES_KEPT:
+            self._forget()
+        owners, tokens = [], []
+
+        def write(who: np.ndarray, lists: list, which: np.ndarray) -> None:
+            written = pa.array(lists, TOKEN_LIST).take(pa.array(which))
+            owners.append(np.repeat(who, np.diff(written.offsets)))
+            tokens.append(written.values.to_numpy())
+
+        lengths = np.array([len(piece) for piece in pieces])
+        starts, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(pieces), np.uint8)
+        alone = [i for i, piece in enumerate(pieces) if len(piece) > LONGEST_PIECE or piece in self.ranks]
+        lengths[alone] = 0
+        states, order = np.zeros(len(pieces), np.int64), np.argsort(-lengths, kind="stable")
+        falling = -lengths[order]
+        for step in range(lengths.max()):
+            who = order[: np.searchsorted(falling, -step)]
+            keys, which = np.unique(states[who] << 8 | data[starts[who] + step], return_inverse=True)
+            moves = [self.moves.get(key) or self._move(key >> 8, key & 255) for key in keys.tolist()]
+            states[who] = np.array([move[0] for move in moves])[which]
+            write(who, [move[1] for move in moves], which)
+        last, which = np.unique(states, return_inverse=True)
+        write(np.arange(len(pieces)), [self.threads[state][-1][2] for state in last.tolist()], which)
+        write(np.array(alone, np.int64), [self.encode(pieces[i]) for i in alone], np.arange(len(alone)))
+        owner = np.concatenate(owners)
+        sizes = np.bincount(owner, minlength=len(pieces))
+        ids = np.concatenate(tokens)[np.argsort(owner, kind="stable")]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
 
 
 class TextEncoder:
@@ -217,12 +245,11 @@ class TextEncoder:
 
     A single space between two visible characters always starts a new piece,
     so texts are cut there first.  Each distinct word of a block of texts is
-    encoded once, and only pieces not met lately run through the transducer.
+    split into pieces once, and each distinct piece encoded once.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        encode = BpeTransducer(ranks).encode
-        self.pieces = _Remembered(lambda piece: array("i", encode(piece.encode())).tobytes(), PIECES_KEPT)
+        self.machine = BpeTransducer(ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text (array<int>); null has none."""
@@ -234,7 +261,7 @@ class TextEncoder:
             stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
             blocks.append(self._encode_block(texts.slice(start, stop - start)))
             start = stop
-        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+        return pa.concat_arrays(blocks) if blocks else pa.array([], TOKEN_LIST)
 
     def _encode_block(self, texts: pa.Array) -> pa.ListArray:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -246,17 +273,22 @@ class TextEncoder:
         before = spaces - 1
         for _ in range(3):
             before -= data[before] >> 6 == 2
-        edges = np.union1d(offsets, spaces[VISIBLE[data[before]]])
+        border = np.zeros(len(data), bool)
+        border[offsets] = border[spaces[VISIBLE[data[before]]]] = True
+        edges = np.flatnonzero(border)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        find, piece = split_pattern().findall, self.pieces.__getitem__
-        packed, sizes = bytearray(), [0]
+        numbers: dict[str, int] = {}
+        find, which, ends = split_pattern().findall, array("i"), [0]
         for word in words.dictionary.to_pylist():
-            for part in find(word.decode()):
-                packed += piece(part)
-            sizes.append(len(packed) // 4)
-        lists = pa.ListArray.from_arrays(np.array(sizes, np.int32), np.frombuffer(packed, np.int32)).take(words.indices)
-        return pa.ListArray.from_arrays(lists.offsets.take(pa.array(np.searchsorted(edges, offsets))), lists.values)
+            which.extend([numbers.setdefault(piece, len(numbers)) for piece in find(word.decode())])
+            ends.append(len(which))
+        lists = self.machine.encode_all([piece.encode() for piece in numbers])
+        # From pieces to words, and from words to texts.
+        for members, cuts in ((pa.array(which, pa.int32()), ends), (words.indices, np.searchsorted(edges, offsets))):
+            lists = lists.take(members)
+            lists = pa.ListArray.from_arrays(lists.offsets.take(pa.array(cuts, pa.int64())), lists.values)
+        return lists
 
 
 def expected_after(expected: tuple | None, byte: int) -> tuple | None:

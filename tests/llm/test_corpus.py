@@ -99,7 +99,8 @@ def test_text_borders_and_white_space(ranks, library, monkeypatch):
     assert encoder.encode(column.slice(70, 900)).to_pylist() == want[70:970]
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 50)
     monkeypatch.setattr(bpe, "STATES_KEPT", 30)
-    encoder.pieces.most = 20
+    monkeypatch.setattr(bpe, "PIECE_BYTES", 40)
+    monkeypatch.setattr(bpe, "LONGEST_PIECE", 6)
     assert encoder.encode(column).to_pylist() == want
 
 
