@@ -256,11 +256,18 @@ class TextEncoder:
         texts = texts.cast(pa.large_string()).fill_null("")
         ends = np.cumsum(pc.binary_length(texts).to_numpy())
         blocks, start = [], 0
-        while start < len(texts):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-            blocks.append(self._encode_block(texts.slice(start, stop - start)))
-            start = stop
+        collecting = gc.isenabled()
+        # States are many small tuples without cycles; looking for some again and again takes a quarter of the time.
+        gc.disable()
+        try:
+            while start < len(texts):
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+                blocks.append(self._encode_block(texts.slice(start, stop - start)))
+                start = stop
+        finally:
+            if collecting:
+                gc.enable()
         return pa.concat_arrays(blocks) if blocks else pa.array([], TOKEN_LIST)
 
     def _encode_block(self, texts: pa.Array) -> pa.ListArray:
