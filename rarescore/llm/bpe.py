@@ -26,6 +26,7 @@ from __future__ import annotations
 import base64
 import gc
 import itertools
+import marshal
 import os
 import re
 import sys
@@ -48,9 +49,9 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Machine states a worker remembers before it starts afresh; this bounds memory and changes no result.
 STATES_KEPT = 200_000
 # Bytes of pieces that run through the transducer together, and the longest piece among them.
-PIECE_BYTES, LONGEST_PIECE = 500_000, 200
+PIECE_BYTES, LONGEST_PIECE = 250_000, 200
 # Bytes of text whose distinct words are encoded together; a longer text is taken alone.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 TOKEN_LIST = pa.list_(pa.int32())
 # First bytes of characters that are surely no white space.
 VISIBLE = np.zeros(256, bool)
@@ -106,7 +107,8 @@ class BpeTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = ((-1, 0, ()),)
+        # A state is the packed tuple of its threads, which takes a fifth of the memory.
+        start = marshal.dumps(((-1, 0, ()),), 2)
         self.numbers = {start: 0}
         self.threads = [start]
         # By state * 256 + byte.
@@ -153,7 +155,7 @@ class BpeTransducer:
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The transition of ``state`` on ``byte``: next state and the tokens written."""
         alive, done, pairs = [], None, self.pairs
-        for last, node, owed in self.threads[state]:
+        for last, node, owed in marshal.loads(self.threads[state]):
             node = self.children.get(node << 8 | byte)
             if node is None:
                 continue
@@ -175,6 +177,7 @@ class BpeTransducer:
                     break
                 agreed += 1
         threads = tuple([(last, node, owed[agreed:]) for last, node, owed in alive]) if agreed else tuple(alive)
+        threads = marshal.dumps(threads, 2)
         number = self.numbers.get(threads)
         if number is None:
             number = self.numbers[threads] = len(self.threads)
@@ -182,6 +185,10 @@ class BpeTransducer:
         self.moves[state << 8 | byte] = move = (number, first[:agreed])
         return move
 
+    def _owed(self, state: int) -> tuple[int, ...]:
+        """The tokens still to be written if a piece ends in ``state``."""
+        return marshal.loads(self.threads[state])[-1][2]
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if (whole := self.ranks.get(piece)) is not None:
@@ -194,7 +201,7 @@ class BpeTransducer:
             state = move[0]
             if move[1]:
                 out += move[1]
-        out += self.threads[state][-1][2]
+        out += self._owed(state)
         return out
 
 
@@ -232,7 +239,7 @@ class BpeTransducer:
             states[who] = np.array([move[0] for move in moves])[which]
             write(who, [move[1] for move in moves], which)
         last, which = np.unique(states, return_inverse=True)
-        write(np.arange(len(pieces)), [self.threads[state][-1][2] for state in last.tolist()], which)
+        write(np.arange(len(pieces)), [self._owed(state) for state in last.tolist()], which)
         write(np.array(alone, np.int64), [self.encode(pieces[i]) for i in alone], np.arange(len(alone)))
         owner = np.concatenate(owners)
         sizes = np.bincount(owner, minlength=len(pieces))
@@ -255,7 +262,7 @@ class TextEncoder:
         """The ids of each text (array<int>); null has none."""
         texts = texts.cast(pa.large_string()).fill_null("")
         ends = np.cumsum(pc.binary_length(texts).to_numpy())
-        blocks, start = [], 0
+        packed, cuts, start = bytearray(), [np.zeros(1, np.int32)], 0
         collecting = gc.isenabled()
         # States are many small tuples without cycles; looking for some again and again takes a quarter of the time.
         gc.disable()
@@ -263,12 +270,14 @@ class TextEncoder:
             while start < len(texts):
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-                blocks.append(self._encode_block(texts.slice(start, stop - start)))
+                lists = self._encode_block(texts.slice(start, stop - start))
+                cuts.append(lists.offsets.to_numpy()[1:] + np.int32(len(packed) // 4))
+                packed += lists.values.to_numpy().tobytes()
                 start = stop
         finally:
             if collecting:
                 gc.enable()
-        return pa.concat_arrays(blocks) if blocks else pa.array([], TOKEN_LIST)
+        return pa.ListArray.from_arrays(np.concatenate(cuts), np.frombuffer(packed, np.int32))
 
     def _encode_block(self, texts: pa.Array) -> pa.ListArray:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
