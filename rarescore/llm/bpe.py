@@ -273,6 +273,8 @@ class TextEncoder:
                 lists = self._encode_block(texts.slice(start, stop - start))
                 cuts.append(lists.offsets.to_numpy()[1:] + np.int32(len(packed) // 4))
                 packed += lists.values.to_numpy().tobytes()
+                del lists
+                pa.default_memory_pool().release_unused()
                 start = stop
         finally:
             if collecting:

@@ -97,15 +97,16 @@ class ByteConvNet:
             np.add.at(grads["bytes"], spans.reshape(-1), to_bytes.reshape(-1, size))
         return grads
 
-    def fit(self, batch: np.ndarray, labels: np.ndarray, epochs: int = 12, step: float = 0.01, seed: int = 7) -> None:
-        """Adam over shuffled mini-batches."""
+    def fit(self, batch: np.ndarray, labels: np.ndarray, epochs: int = 12, step: float = 0.01, seed: int = 7, least_steps: int = 300) -> None:
+        """Adam over shuffled mini-batches, with more epochs if the rows make fewer than ``least_steps``."""
         random = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps = 0
+        steps, batches = 0, max(1, len(batch) // 128)
+        epochs = max(epochs, -(-least_steps // batches))
         for epoch in range(epochs):
             rate = step * (1 - epoch / epochs)
-            for rows in np.array_split(random.permutation(len(batch)), max(1, len(batch) // 128)):
+            for rows in np.array_split(random.permutation(len(batch)), batches):
                 steps += 1
                 for k, g in self._gradients(batch[rows], labels[rows]).items():
                     mean[k] = 0.9 * mean[k] + 0.1 * g
@@ -122,9 +123,12 @@ def train_network(labelled: DataFrame, max_windows: int = 12_000) -> tuple[ByteC
     label or text teach nothing; without any row left there is no network.
     """
     spread = F.xxhash64("doc_id", "text")
+    # Twice the rows wanted lie below this hash, so tasks send few others to be sorted.
+    share = min(1.0, 2 * max_windows / max(1, labelled.where("lang is not null").count()))
+    bound = min(2**63 - 1, int(share * 2**64) - 2**63)
     starts = F.pmod(F.xxhash64(spread), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(F.col("lang").isNotNull() & (spread <= bound) & F.col("text").rlike(r"\p{L}"))
         .select("lang", F.col("text").substr(starts.cast("int"), F.lit(WINDOW)).alias("window"), spread.alias("hash"))
         .orderBy("hash", "lang", "window")
         .limit(max_windows)

@@ -55,9 +55,9 @@ def capped_targets(sources: DataFrame, most_repeats: int = 3) -> DataFrame:
     )
 
 
-def _digits(first: int, last: int) -> Column:
-    """The bits of ``hash`` from level ``first`` up to ``last``, as one number."""
-    return F.shiftrightunsigned("hash", 64 - DIGIT * last).bitwiseAND((1 << (DIGIT * (last - first))) - 1)
+def _digits(first: int, last: int, hashed: str = "hash") -> Column:
+    """The bits of ``hashed`` from level ``first`` up to ``last``, as one number."""
+    return F.shiftrightunsigned(hashed, 64 - DIGIT * last).bitwiseAND((1 << (DIGIT * (last - first))) - 1)
 
 
 def mixing_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
@@ -100,9 +100,9 @@ def mixing_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return found.drop("budget").withColumn("below", F.when(part, F.col("below")).otherwise(0))
 
 
-def copies() -> Column:
-    """How often the mix takes a row, from its ``hash`` and its source's ``repeats`` and ``below``."""
-    return F.col("repeats") + (_digits(0, LEVELS) < F.col("below")).cast("int")
+def copies(hashed: str = "hash", repeats: str = "repeats", below: str = "below") -> Column:
+    """How often the mix takes a row, from its hash and its source's thresholds."""
+    return F.col(repeats) + (_digits(0, LEVELS, hashed) < F.col(below)).cast("int")
 
 
 def source_mix(docs: DataFrame, most_repeats: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -121,11 +121,16 @@ def row_hash() -> Column:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as mixed: a document taken twice is two rows, one not taken is gone."""
+    """``docs`` as mixed: a document taken twice is two rows, one not taken is gone.
+
+    All columns pass through unchanged, whatever their names.  Texts that are
+    null or empty have no words; they are taken as often as others of their hash.
+    """
     _, thresholds = source_mix(docs)
-    chosen = thresholds.select(F.col("source").alias("__source"), "repeats", "below")
-    taken = docs.withColumn("hash", row_hash()).join(chosen, docs.source.eqNullSafe(F.col("__source")))
-    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies()))).select(*docs.columns)
+    chosen = thresholds.select(F.col("source").alias("__source"), F.struct("repeats", "below").alias("__mix"))
+    taken = docs.withColumn("__hash", row_hash()).join(chosen, docs.source.eqNullSafe(F.col("__source")))
+    times = copies("__hash", "__mix.repeats", "__mix.below")
+    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
 
 
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:

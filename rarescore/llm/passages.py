@@ -127,11 +127,11 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class FmIndex:
-    """Backward search over a sequence of small integers, for patterns of up to 16 of them."""
+    """Backward search over a sequence of small integers, for patterns of up to ``longest`` of them."""
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, longest: int = 16):
         rank, depth = text.astype(np.int64), 1
-        while depth < 16:
+        while depth < longest:
             bits = int(rank.max()).bit_length()
             taken = min(62 // bits, GRAM + 1)
             joined = rank
@@ -182,7 +182,7 @@ def repeated_windows(texts: list[bytes], owners: np.ndarray, window: int) -> lis
     inside = np.ones(len(text), bool)
     inside[starts + lengths] = False
     text[inside] = flat
-    index, owner = FmIndex(text), np.repeat(owners, lengths + 1)
+    index, owner = FmIndex(text, max(window, 16)), np.repeat(owners, lengths + 1)
     windows = lengths - window + 1
     ends = np.repeat(starts + window - 1 - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
     least = np.repeat(owners, windows)
@@ -229,7 +229,7 @@ def _index_shard(window: int):
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the words in any ``window`` words that a document of smaller id also has in a row.
+    """``docs`` without the words in any ``window`` words (four or more) that a document of smaller id also has in a row.
 
     Words are separated by ASCII white space and compared as they are; those
     that stay are joined by single spaces.  ``n_words`` counts them before, and
@@ -237,7 +237,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc
     what is left of them.  A null text is empty; a null id is smaller than any
     other, and rows sharing an id are one document to each other.
     """
-    assert GRAM < window <= 16
+    assert window > GRAM
     source = docs.select(known_id(doc_id).alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
     counts = source.mapInArrow(_frequent, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "grams")

@@ -35,8 +35,6 @@ SUBSTITUTES = dict(zip("01345789", "oieastbg"))
 SIGNS = dict(zip("@$!|", "asil"))
 SIGN_IN_WORD = re.compile(r"(?<=[^\W_])[@$!|](?=[^\W_])")
 SHORTEST, LONGEST = 4, 10
-# Bounds of the lexicon and of its exceptions.
-MOST_TERMS = 5000
 
 
 class _Folds(dict):
@@ -152,7 +150,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max
     It is fitted on a bounded sample: the ``max_toxic`` toxic and ``max_clean``
     clean labels of smallest hash, so that only their texts are read further, weighted back to their true shares.  A term
     needs ``least`` toxic texts and eight times the clean rate; an exception
-    needs ``least`` clean texts and no toxic one.  Rows with a null label teach
+    needs ``least`` clean texts and no toxic one; the sample alone bounds their number.  Rows with a null label teach
     nothing, and without both labels every text scores the share of toxic rows.
     """
     rows = labels.where("toxic in (0, 1)").withColumn("toxic", F.col("toxic").cast("int"))
@@ -172,12 +170,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max
         return table.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
     telling = (F.col("toxic") >= least) & (F.col("toxic") * counts[0] > 8 * (F.col("clean") + 0.5) * counts[1])
-    best = tallied(_term_counts).where(telling).orderBy(F.desc("toxic"), "term").limit(MOST_TERMS).collect()
+    best = tallied(_term_counts).where(telling).collect()
     lexicon = Lexicon(_choose_terms(best, counts[0], counts[1]), ())
     if lexicon.terms:
         harmless = tallied(_phrase_counts(lexicon)).where((F.col("clean") >= least) & (F.col("toxic") == 0))
-        phrases = harmless.orderBy(F.desc("clean"), "term").limit(MOST_TERMS).collect()
-        lexicon = lexicon._replace(exceptions=tuple(r.term for r in phrases))
+        lexicon = lexicon._replace(exceptions=tuple(sorted(r.term for r in harmless.collect())))
     found = with_matches(sample, lexicon).select("toxic", "__match.*").collect()
     labels = np.array([r.toxic for r in found], float)
     features = _features(np.array([r.weight for r in found]), np.array([r.words for r in found]))

@@ -245,6 +245,19 @@ def test_mix_meets_its_targets(spark):
     assert sorted(ids) == sorted(r.doc_id for r in mixing.mixed_documents(docs.repartition(7)).collect())
 
 
+def test_mix_keeps_columns_named_like_its_own(docs):
+    clash = docs.selectExpr("*", "1 as hash", "2 as repeats", "3 as below", "4 as size")
+    out = mixing.mixed_documents(clash)
+    assert out.columns == clash.columns and {tuple(r)[5:] for r in out.collect()} == {(1, 2, 3, 4)}
+
+
+def test_few_labelled_texts_are_enough(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    out = {r.doc_id: r for r in language.corpus_languages(spark, f"{data_root}/sf0.001").collect()}
+    held = [r for r in docs.collect() if out[r.doc_id].held_out and r.lang]
+    assert sum(out[r.doc_id].lang_pred == r.lang for r in held) / len(held) > 0.8
+
+
 def test_languages_are_recognised_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     out = {r.doc_id: r for r in language.corpus_languages(spark, sf001).collect()}

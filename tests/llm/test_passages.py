@@ -48,6 +48,14 @@ def test_passages_of_smaller_documents_go(spark, monkeypatch, share, per_shard,
     assert got == want and sum(r[2] for r in want) > 1000
 
 
+def test_long_windows(spark):
+    rows = texts()
+    out = passages.drop_repeated_passages(spark.createDataFrame(rows, DOCS), window=50)
+    got = sorted(map(tuple, out.select("doc_id", "n_words", "n_removed", "text").collect()), key=str)
+    want = by_hand(rows, 50)
+    assert got == want and sum(r[2] for r in want) > 100
+
+
 def test_backward_search_counts_patterns():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(1, 6, 3000), 0)

@@ -1,5 +1,6 @@
 """Toxicity scoring; the labelled texts are made up for the tests."""
 
+import itertools
 import random
 
 from rarescore.llm import toxicity
@@ -37,6 +38,13 @@ def test_learned_words_their_disguises_and_exceptions(spark):
     assert all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_a_lexicon_of_thousands_of_terms(spark):
+    words = ["".join(w) for w in itertools.product("abcdefghi", repeat=4)]
+    rows = [(i, " ".join(words), 1) for i in range(6)] + [(10 + i, "river table", 0) for i in range(20)]
+    table = spark.createDataFrame(rows, LABELLED)
+    assert len(toxicity.learn_lexicon(table, table).terms) == len(words) > 5000
+
+
 def test_without_both_labels_nothing_is_learned(spark):
     for rows in ([], [(1, "a text", 0)], [(1, "a text", None)]):
         table = spark.createDataFrame(rows, LABELLED)
