@@ -4,6 +4,7 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rarescore.llm import bpe, shards
@@ -35,9 +36,9 @@ def test_shards_hold_every_token_at_its_slot(spark, scratch):
             assert hashlib.sha256(tokens.tobytes()).hexdigest() == where[shard, position].tokens_sha256
             content[shard * 200 + position] = tokens
     assert len(content) == len(rows)
-    want = [np.frombuffer(bpe.TextEncoder(bpe.parse_ranks(ranks)).encode(t), np.int32) for t in texts if t]
+    want = bpe.TextEncoder(bpe.parse_ranks(ranks)).encode(pa.array(texts)).values.to_numpy()
     found = np.concatenate([content[i] for i in range(len(rows))])
-    assert np.bincount(found[found != end], minlength=end).tolist() == np.bincount(np.concatenate(want), minlength=end).tolist()
+    assert np.bincount(found[found != end], minlength=end).tolist() == np.bincount(want, minlength=end).tolist()
     assert {i for r in rows for i in r.doc_ids} == {i for i, t in enumerate(texts) if t}
 
 
