@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of exports.
 
-The arriving files are the export files in the folder (``bank_test.parquet``
-or ``bank_train.parquet``, matched by name); in production the same code
-reads a landing folder where new export files keep arriving.
+The arriving files are those of one export: the file of that name in the
+folder, or all files in the folder of that name (``bank_test.parquet`` or
+``bank_train.parquet``), where new export files may keep arriving.
 """
 
 from __future__ import annotations
@@ -10,19 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarescore.sources.exports import RAW_FEATURES, export_schema, read_table
-from rarescore.session import new_work_dir
+from rarescore.session import is_folder, new_work_dir
 from rarescore.streaming.merging import compact_merged_table, read_merged_table, start_merge_stream
 from rarescore.streaming.scoring import saved_scoring_model, start_scoring_streams
 
 
-def arriving_rows(spark: SparkSession, folder: str, file_glob: str, labelled: bool) -> DataFrame:
-    """A file stream of export rows with the declared schema, one file per micro-batch."""
-    return (
+# Bytes of export files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 512 * 2**20
+
+
+def arriving_rows(spark: SparkSession, folder: str, name: str, labelled: bool) -> DataFrame:
+    """A file stream of export rows with the declared schema, from the file or folder ``name`` in ``folder``."""
+    reader = (
         spark.readStream.schema(export_schema(RAW_FEATURES, labelled=labelled))
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
     )
+    if is_folder(spark, f"{folder}/{name}"):
+        return reader.parquet(f"{folder}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def streamed_customer_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

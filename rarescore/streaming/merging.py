@@ -1,16 +1,14 @@
 """Keeping a merged training table up to date while training rows arrive.
 
-The merge is a streaming aggregation keyed by the feature profile: the state
-store holds, per profile, the smallest-id row, the row count and the positive
-count, so each arriving row is counted exactly once across restarts (the
-checkpoint records offsets and state together).  In update mode every
-micro-batch emits the new state of the groups it touched; those rows are an
-upsert changelog.  Each batch's changes are written to a staging folder and
-moved into ``changes/batch=<n>`` only when complete, so a batch replayed
-after a failure finds its folder and writes nothing twice.
+Every micro-batch is merged on its own: one row per feature profile, with its
+smallest-id row, its row count and its positive count.  These changes are written to a
+staging folder and moved into ``changes/batch=<n>`` only when complete, so a
+batch replayed after a failure finds its folder and counts no row twice.
+Merging the changes again gives the table of all rows so far, whatever the
+order and size of the batches, so the stream keeps no state that grows with the table.
 
 Every ``compact_every`` batches the changes are folded into a snapshot with one
-row per group.  Readers take the latest snapshot and the few changes after it
+row per group.  Readers merge the latest snapshot with the few changes after it
 (:func:`read_merged_table`), so reading does not grow with the history.
 """
 
@@ -20,10 +18,9 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rarescore.operators.dedupe import deduplicate
+from rarescore.operators.dedupe import deduplicate, merge_again
 from rarescore.session import list_dir, path_exists, rename_dir, set_aside
 from rarescore.spec import DEFAULT_SPEC, ExportSpec
 
@@ -48,17 +45,12 @@ def start_merge_stream(
         if path_exists(spark, final):
             return
         staging = f"{table_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(staging)
+        deduplicate(batch, spec).write.mode("errorifexists").parquet(staging)
         rename_dir(spark, staging, final)
         if batch_id % compact_every == compact_every - 1:
             compact_merged_table(spark, table_dir, spec)
 
-    writer = (
-        deduplicate(source, spec)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
-    )
+    writer = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -76,22 +68,15 @@ def _latest_snapshot(spark: SparkSession, table_dir: str) -> int:
 
 
 def read_merged_table(spark: SparkSession, table_dir: str, spec: ExportSpec = DEFAULT_SPEC) -> DataFrame:
-    """The current merged table: for every profile, its row from the latest batch that changed it."""
+    """The current merged table: one row for every profile that has arrived."""
     covered = _latest_snapshot(spark, table_dir)
     later = [n for n in _numbered(spark, f"{table_dir}/changes", "batch=") if n > covered]
-    parts = [spark.read.parquet(f"{table_dir}/snapshots/upto={covered}").withColumn("__batch", F.lit(covered))] if covered >= 0 else []
-    if later:
-        changes = spark.read.option("basePath", f"{table_dir}/changes").parquet(*[f"{table_dir}/changes/batch={n}" for n in later])
-        parts.append(changes.withColumnRenamed("batch", "__batch"))
-    if not parts:
+    folders = [f"{table_dir}/snapshots/upto={covered}"] if covered >= 0 else []
+    folders += [f"{table_dir}/changes/batch={n}" for n in later]
+    if not folders:
         raise FileNotFoundError(f"no merged table under {table_dir}")
-    table = reduce(DataFrame.unionByName, parts)
-    cols = [c for c in table.columns if c != "__batch"]
-    if not later:
-        return table.select(*cols)
-    features = [c for c in cols if c not in (spec.id_col, spec.label_col, "n_rows", "n_positive")]
-    latest = table.groupBy(*features).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("__batch")).alias("__r"))
-    return latest.select(*[F.col(f"__r.{c}").alias(c) for c in cols])
+    parts = reduce(DataFrame.unionByName, [spark.read.parquet(folder) for folder in folders])
+    return parts if len(folders) == 1 else merge_again(parts, spec)
 
 
 def compact_merged_table(spark: SparkSession, table_dir: str, spec: ExportSpec = DEFAULT_SPEC) -> int:

@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from rarescore.jobs.streams import streamed_customer_scores
+from rarescore.jobs.streams import streamed_customer_scores, streamed_merged_training
 from rarescore.operators.dedupe import deduplicate
 from rarescore.sources.exports import RAW_FEATURES, export_schema, read_table
 from rarescore.streaming.merging import compact_merged_table, read_merged_table, start_merge_stream
@@ -63,3 +63,10 @@ def test_a_restarted_job_neither_trains_nor_scores_again(spark, sf0001, scratch)
     before = files()
     assert sorted(streamed_customer_scores(spark, sf0001, scratch).collect()) == first
     assert files() == before
+
+
+def test_a_training_export_of_several_files_is_merged_whole(spark, sf0001, scratch):
+    train = read_table(spark, sf0001, "bank_train")
+    train.repartition(3).write.parquet(f"{scratch}/in/bank_train.parquet")
+    merged = streamed_merged_training(spark, f"{scratch}/in", f"{scratch}/merge")
+    assert sorted(merged.collect()) == sorted(deduplicate(train).select(*merged.columns).collect())
