@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rarescore.jobs.streams import streamed_customer_scores, streamed_merged_training
 from rarescore.operators.dedupe import deduplicate
+from rarescore.operators.quality import accepted_rows
 from rarescore.sources.exports import RAW_FEATURES, export_schema, read_table
 from rarescore.streaming.merging import compact_merged_table, read_merged_table, start_merge_stream
 from rarescore.streaming.scoring import prepare_scoring_model, score_rows_stream, start_scoring_streams
@@ -70,3 +71,11 @@ def test_a_training_export_of_several_files_is_merged_whole(spark, sf0001, scrat
     train.repartition(3).write.parquet(f"{scratch}/in/bank_train.parquet")
     merged = streamed_merged_training(spark, f"{scratch}/in", f"{scratch}/merge")
     assert sorted(merged.collect()) == sorted(deduplicate(train).select(*merged.columns).collect())
+
+
+def test_a_scoring_export_of_several_files_is_scored_whole(spark, sf0001, scratch):
+    for name in ("bank_train", "bank_test"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    scored = streamed_customer_scores(spark, f"{scratch}/in", f"{scratch}/score")
+    accepted = accepted_rows(read_table(spark, sf0001, "bank_test")).select("id").distinct()
+    assert sorted(r.id for r in scored.collect()) == sorted(r.id for r in accepted.collect())
