@@ -76,3 +76,12 @@ def test_quarantine_split_round_trip(spark, scratch):
     assert ok.columns == train.columns
     assert ok.count() + bad.count() == train.count()
     assert sorted(ok.collect()) == sorted(split_valid_rows(train)[0].collect())
+
+
+def test_repeated_rows_are_compared_without_moving_whole_rows(spark):
+    nan = float("nan")
+    rows = [(1, None, 0.0), (1, None, -0.0), (2, 1, nan), (2, 1, nan), (3, None, 1.0), (3, 0, 1.0), (4, 1, 1.0)]
+    found = repeated_rows(spark.createDataFrame(rows, "id long, a int, b double"), "t")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert sorted((r.id, r.copies, r.identical) for r in found.collect()) == [(1, 2, True), (2, 2, True), (3, 2, False)]
