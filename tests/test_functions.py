@@ -1,3 +1,4 @@
+import pytest
 import math
 
 import numpy as np
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from rarescore.functions.columns import is_negative_zero, log_amount, numeric_equal, replace_sentinel, zero_count
 from rarescore.functions.geometry import activation_moments, euclidean_distances, triangle_activations
 from rarescore.functions.sampling import keyed_uniform, poisson_cdf, poisson_count
+from rarescore.session import short_methods
 
 
 def test_log_amount(spark):
@@ -92,3 +94,12 @@ def test_activation_moments_match_the_encoded_rows(spark):
     assert np.allclose(scaled.mean(axis=0), 0, atol=1e-9) and np.allclose(scaled[:, :6].std(axis=0, ddof=1), 1)
     # no row is closer than average to the far centroid, so that activation never varies
     assert (scaled[:, 6] == 0).all()
+
+
+def test_wide_checks_leave_the_session_as_it_was(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    with pytest.raises(KeyError), short_methods(spark):
+        assert spark.conf.get(limit) == "8000"  # the longest method that Java compiles
+        raise KeyError
+    assert spark.conf.get(limit) == before
