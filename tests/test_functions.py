@@ -1,7 +1,7 @@
-import pytest
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rarescore.functions.columns import is_negative_zero, log_amount, numeric_equal, replace_sentinel, zero_count
