@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rarescore.functions.columns import is_negative_zero, log_amount, numeric_equal, replace_sentinel, zero_count
+from rarescore.functions.columns import (
+    bad_row_reason,
+    is_negative_zero,
+    log_amount,
+    numeric_equal,
+    replace_sentinel,
+    zero_count,
+)
 from rarescore.functions.geometry import activation_moments, euclidean_distances, triangle_activations
 from rarescore.functions.sampling import keyed_uniform, poisson_cdf, poisson_count
 from rarescore.session import short_methods
@@ -103,3 +110,14 @@ def test_wide_checks_leave_the_session_as_it_was(spark):
         assert spark.conf.get(limit) == "8000"  # the longest method that Java compiles
         raise KeyError
     assert spark.conf.get(limit) == before
+
+
+def test_checks_over_all_features_are_compiled(spark):
+    rows = [(1, 0.0, 5.0), (None, math.nan, 5.0), (1, math.nan, 5.0), (1, -0.0, 0.0)]
+    df = spark.createDataFrame(rows, "a int, b double, c double")
+    out = df.select(bad_row_reason(["a", "b", "c"], ["b", "c"], "c").alias("reason"), zero_count(["a", "b", "c"]).alias("zeros"))
+    assert [tuple(r) for r in out.collect()] == [
+        (None, 1), ("null_feature", 0), ("nan_feature", 0), ("nonpositive_amount", 2)
+    ]
+    # Spark interprets functions that take a lambda
+    assert "lambda" not in out._jdf.queryExecution().optimizedPlan().toString()
