@@ -1,10 +1,13 @@
 """The end-to-end workflows on the smallest tables, checked by their laws."""
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from rarescore.jobs._io import prep_exports, raw_exports
 from rarescore.operators.evaluation import auc_by_group, average_rounds
 from rarescore.operators.codebook import fit_codebook
+from rarescore.operators.models import score_rows
 from rarescore.operators.quality import accepted_rows
 from rarescore.operators.tree_tables import score_from_table, tree_table
 from rarescore.plans.codebook import (
@@ -16,8 +19,8 @@ from rarescore.plans.codebook import (
     principal_components,
     standardized_inputs,
 )
-from rarescore.plans.trees import deduplicated_trees, undersampled_trees
-from rarescore.plans.prepare import repaired_layout
+from rarescore.plans.trees import VECTOR, deduplicated_trees, score_with_models, undersampled_trees
+from rarescore.plans.prepare import repaired_layout, test_rows as scoring_rows
 from rarescore.sources.exports import read_table
 from rarescore.spec import DEFAULT_SPEC
 
@@ -116,3 +119,21 @@ def test_the_stored_trees_give_the_same_scores(spark, sf0001, scratch):
             assert children == [None, None] and r.threshold is None
         else:
             assert sum(c.n_rows for c in children) == r.n_rows and sum(c.n_positive for c in children) == r.n_positive
+
+
+def test_trees_score_as_conditions_exactly_as_the_models_do(spark, sf0001, scratch):
+    res = undersampled_trees(spark, *prep_exports(spark, sf0001), scratch, rounds=2)
+    rows = scoring_rows(res.prepared.table)
+    scores = score_with_models(res.models, rows)
+    assert "UDF" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    vectors = rows.select("id", array_to_vector("features").alias("features"))
+    for r, model in res.models.items():
+        want = {tuple(x) for x in score_rows(model, vectors, "id").collect()}
+        assert {tuple(x) for x in scores.where(F.col("round") == r).select("id", "probability").collect()} == want
+
+
+def test_samples_hold_sparse_features_and_one_column_of_draws_per_round(spark, sf0001, scratch):
+    undersampled_trees(spark, *prep_exports(spark, sf0001), scratch, rounds=2)
+    samples = spark.read.parquet(f"{scratch}/samples")
+    assert samples.columns == ["id", "target", "draws_0", "draws_1", VECTOR]
+    assert any(isinstance(x[0], SparseVector) for x in samples.select(VECTOR).collect())
