@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from rarescore.jobs._io import prep_exports, raw_exports
 from rarescore.operators.evaluation import auc_by_group, average_rounds
 from rarescore.operators.codebook import fit_codebook
-from rarescore.operators.models import score_rows
+from rarescore.operators.models import fit_decision_tree, score_rows
 from rarescore.operators.quality import accepted_rows
 from rarescore.operators.tree_tables import score_from_table, tree_table
+from rarescore.plans import trees
 from rarescore.plans.codebook import (
     CODEBOOK_FOREST,
     PCA_COL,
@@ -137,3 +138,23 @@ def test_samples_hold_sparse_features_and_one_column_of_draws_per_round(spark, s
     samples = spark.read.parquet(f"{scratch}/samples")
     assert samples.columns == ["id", "target", "draws_0", "draws_1", VECTOR]
     assert any(isinstance(x[0], SparseVector) for x in samples.select(VECTOR).collect())
+
+
+def test_conditions_of_trees_are_compiled_before_rounds_become_rows(spark, sf0001, scratch):
+    res = undersampled_trees(spark, *prep_exports(spark, sf0001), scratch, rounds=2)
+    scores = score_with_models(res.models, scoring_rows(res.prepared.table))
+    plan = scores._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("CASE" in line for line in plan if "Generate" in line)
+
+
+def test_a_fit_holds_its_rows_only_while_it_runs(spark, sf0001, scratch, monkeypatch):
+    held = []
+
+    def fit(part, **params):
+        held.append((part, part.storageLevel.useMemory))
+        return fit_decision_tree(part, **params)
+
+    monkeypatch.setattr(trees, "fit_decision_tree", fit)
+    undersampled_trees(spark, *prep_exports(spark, sf0001), scratch, rounds=2)
+    assert [during for _, during in held] == [True, True]
+    assert not any(part.storageLevel.useMemory for part, _ in held)
