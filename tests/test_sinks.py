@@ -87,3 +87,13 @@ def test_sorted_tables_in_one_or_several_files(spark, scratch):
         parts = sorted(glob.glob(f"{scratch}/{files}/part-*"))
         assert len(parts) == files
         assert [int(line.split(",")[0]) for part in parts for line in open(part)] == list(range(500))
+
+
+def test_scores_of_any_kind_are_read_back_without_a_csv_parser(spark, scratch):
+    values = [0.1, 1.0e-5, 1 / 3, float("inf"), None]
+    rows = [(4, i - 2, v) for i, v in enumerate(values)]
+    write_round_csvs(spark.createDataFrame(rows, "round int, id long, probability double"), f"{scratch}/s")
+    back = read_round_csvs(spark, f"{scratch}/s")
+    assert back.dtypes == [("round", "int"), ("id", "bigint"), ("probability", "double")]
+    assert [tuple(r) for r in back.orderBy("id").collect()] == rows
+    assert "FileScan csv" not in back._jdf.queryExecution().executedPlan().toString()
