@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -104,6 +105,22 @@ def test_text_borders_and_white_space(ranks, library, monkeypatch):
     assert encoder.encode(column).to_pylist() == want
 
 
+def test_new_words_leave_nothing_in_memory(ranks, library):
+    rng = random.Random(7)
+    # Words made up for the test.
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(20_000)]
+    encoder = bpe.TextEncoder(bpe.parse_ranks(ranks))
+    encoder.encode(pa.array(["warm up"]))
+    tracemalloc.start()
+    try:
+        ids = encoder.encode(pa.array([" ".join(words)]))
+        assert ids.to_pylist() == [library.encode_ordinary(" ".join(words))]
+        del ids
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_streaming_decoder_keeps_characters_whole():
     tokens = {b: bytes([b]) for b in range(256)}
     rng = random.Random(6)
