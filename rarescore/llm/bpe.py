@@ -28,6 +28,7 @@ incremental UTF-8 automaton, so characters cut by a chunk border stay whole.
 from __future__ import annotations
 
 import base64
+import ctypes
 import itertools
 import marshal
 import os
@@ -501,6 +502,13 @@ def _tokens(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(content).items()}
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system: a worker goes on to other tasks, or waits for some beside busy ones."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def rank_file(path: str | None = None) -> bytes:
     """A rank file's content; by default the 50k vocabulary in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
@@ -526,8 +534,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", output: str
     names in a text are ordinary text.
     """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(ranks).encode(texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _encoder(ranks).encode(texts)
+        texts = None
+        hand_back_memory()
 
     return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.col(text).cast("string")))
 
